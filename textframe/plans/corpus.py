@@ -203,3 +203,63 @@ def distinct_words_in_order(spark: SparkSession, data_dir: str, work_id: int = 1
         order=[F.col("first_line"), F.col("first_pos")],
         out="order",
     ).select("word", "first_line", "first_pos", "order")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+BUILD_TOKEN_TABLE_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT work_id, line_no, CAST(chapter AS BIGINT) AS chapter, pos, word FROM tokens"""
+
+SEGMENT_CHAPTERS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT work_id, line_no, CAST(linenumber AS BIGINT) AS linenumber, CAST(chapter AS BIGINT) AS chapter, text
+FROM numbered"""
+
+SEGMENT_SECTIONS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT work_id, CAST(floor(linenumber / 10) AS BIGINT) AS section, line_no, pos, word
+FROM tokens WHERE floor(linenumber / 10) > 0 AND word NOT IN (SELECT word FROM stops)"""
+
+CHAPTER_DOCUMENTS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT t.work_id, CAST(t.chapter AS BIGINT) AS chapter, w.title,
+    w.title || '_' || CAST(t.chapter AS VARCHAR) AS document, t.word, count(*) AS n
+FROM tokens t JOIN works w USING (work_id)
+WHERE t.chapter > 0 AND t.word NOT IN (SELECT word FROM stops)
+GROUP BY ALL"""
+
+SEGMENT_COUNTS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+, per_chapter AS (
+    SELECT work_id, CAST(chapter AS BIGINT) AS chapter, count(*) AS lines, CAST(sum(len(w)) AS BIGINT) AS words
+    FROM numbered GROUP BY ALL
+)
+SELECT *, max(chapter) OVER (PARTITION BY work_id) AS chapters FROM per_chapter"""
+
+REMOVE_STOP_WORDS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT work_id, line_no, pos, word FROM tokens WHERE word NOT IN (SELECT word FROM stops)"""
+
+CUSTOM_STOP_WORDS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+, all_stops AS (SELECT word FROM stops UNION SELECT unnest(['chapter', 'contents', 'preface', 'note']))
+SELECT work_id, word, count(*) AS n FROM tokens WHERE word NOT IN (SELECT word FROM all_stops) GROUP BY ALL"""
+
+CORPUS_LINES_WITH_CATALOG_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT c.work_id, c.line_no, c.text, w.title, w.author
+FROM current_lines c JOIN works w USING (work_id) WHERE lower(trim(w.language)) = 'en'"""
+
+WORKS_BY_METADATA_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT c.work_id, c.line_no, c.text, w.title, w.first_published
+FROM current_lines c JOIN works w USING (work_id)
+WHERE list_contains(w.subjects, 'poetry') AND w.first_published < 1850"""
+
+CHAPTER_TEXT_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT work_id, CAST(chapter AS BIGINT) AS chapter, count(*) AS lines,
+    coalesce(string_agg(text, chr(10) ORDER BY line_no) FILTER (WHERE text IS NOT NULL), '') AS text
+FROM numbered GROUP BY ALL"""
+
+TOKENIZE_NGRAMS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT work_id, line_no, CAST(UNNEST(range(1, len(w))) AS INTEGER) AS pos,
+    UNNEST(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS ngram
+FROM numbered"""
+
+DISTINCT_WORDS_IN_ORDER_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+, firsts AS (
+    SELECT word, min(line_no) AS first_line, arg_min(pos, line_no * 1000000 + pos) AS first_pos
+    FROM tokens WHERE work_id = 1 GROUP BY word
+)
+SELECT word, first_line, first_pos, row_number() OVER (ORDER BY first_line, first_pos) AS "order" FROM firsts"""

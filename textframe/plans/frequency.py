@@ -225,3 +225,102 @@ def cloud_weights(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     top = top_k_global(counts, [F.col("n").desc(), F.col("word").asc()], k)
     largest = counts.agg(F.max("n")).scalar()
     return top.select("word", "n", (F.col("n") / largest).alias("weight"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_COUNTS = inputs.CURRENT_LINES_SQL + r""",
+counts AS (SELECT work_id, word, count(*) AS n FROM tokens GROUP BY ALL),
+weighted AS (
+    SELECT work_id, word, n, n / sum(n) OVER (PARTITION BY work_id) AS tf,
+        ln((SELECT count(DISTINCT work_id) FROM counts) / count(*) OVER (PARTITION BY word)) AS idf
+    FROM counts
+)"""
+
+WORD_COUNTS_SQL = "WITH" + _COUNTS + r"""
+SELECT word, count(*) AS n FROM tokens WHERE word NOT IN (SELECT word FROM stops)
+GROUP BY word HAVING count(*) > 600"""
+
+TERM_FREQUENCY_SQL = "WITH" + _COUNTS + r"""
+SELECT work_id, word, n, CAST(sum(n) OVER (PARTITION BY work_id) AS BIGINT) AS total,
+    n / sum(n) OVER (PARTITION BY work_id) AS tf
+FROM counts"""
+
+TF_IDF_SQL = "WITH" + _COUNTS + r"""
+SELECT work_id, word, n, tf, idf, tf * idf AS tf_idf FROM weighted"""
+
+WORK_DISTINCTIVE_TERMS_SQL = "WITH" + _COUNTS + r"""
+SELECT work_id, word, n, tf, idf, tf * idf AS tf_idf FROM weighted
+QUALIFY rank() OVER (PARTITION BY work_id ORDER BY tf * idf DESC) <= 15"""
+
+DISTINCTIVE_TERMS_CLEANED_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+editorial AS (SELECT DISTINCT lower(trim(word)) AS word FROM stop_words WHERE lexicon = 'editorial'),
+counts AS (
+    SELECT work_id, word, count(*) AS n FROM tokens
+    WHERE word NOT IN (SELECT word FROM editorial) GROUP BY ALL
+),
+weighted AS (
+    SELECT work_id, word, n, n / sum(n) OVER (PARTITION BY work_id)
+        * ln((SELECT count(DISTINCT work_id) FROM counts) / count(*) OVER (PARTITION BY word)) AS tf_idf
+    FROM counts
+)
+SELECT work_id, word, replace(word, '_', '') AS label, n, tf_idf FROM weighted
+QUALIFY rank() OVER (PARTITION BY work_id ORDER BY tf_idf DESC) <= 15"""
+
+LANGUAGE_WORD_SHARES_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+langs AS (SELECT work_id, lower(trim(language)) AS language FROM works
+          WHERE language IS NOT NULL AND lower(trim(language)) <> ''),
+counts AS (SELECT language, word, count(*) AS n FROM tokens JOIN langs USING (work_id) GROUP BY ALL)
+SELECT language, word, n, CAST(sum(n) OVER (PARTITION BY language) AS BIGINT) AS total,
+    n / sum(n) OVER (PARTITION BY language) AS share
+FROM counts"""
+
+COMPARE_FREQUENCIES_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+langs AS (SELECT work_id, lower(trim(language)) AS language FROM works
+          WHERE language IS NOT NULL AND lower(trim(language)) <> ''),
+reduced AS (
+    SELECT language, regexp_extract(word, '[a-z'']+') AS word
+    FROM tokens JOIN langs USING (work_id) WHERE word NOT IN (SELECT word FROM stops)
+),
+counts AS (SELECT language, nullif(word, '') AS word, count(*) AS n FROM reduced GROUP BY ALL),
+shares AS (SELECT language, word, n / sum(n) OVER (PARTITION BY language) AS proportion FROM counts),
+others AS (SELECT DISTINCT language FROM langs WHERE language <> 'en'),
+keys AS (
+    SELECT o.language, s.word FROM others o JOIN shares s ON s.language = o.language OR s.language = 'en'
+    GROUP BY ALL
+)
+SELECT k.language, k.word, s.proportion, b.proportion AS baseline, abs(s.proportion - b.proportion) AS difference
+FROM keys k
+LEFT JOIN shares s ON s.language = k.language AND s.word IS NOT DISTINCT FROM k.word
+LEFT JOIN shares b ON b.language = 'en' AND b.word IS NOT DISTINCT FROM k.word"""
+
+ZIPF_RANK_SQL = "WITH" + _COUNTS + r"""
+SELECT work_id, word, n, CAST(sum(n) OVER (PARTITION BY work_id) AS BIGINT) AS total,
+    n / sum(n) OVER (PARTITION BY work_id) AS term_frequency,
+    row_number() OVER (PARTITION BY work_id ORDER BY n DESC, word) AS rank
+FROM counts"""
+
+ZIPF_FIT_SQL = "WITH" + _COUNTS + r""",
+ranked AS (
+    SELECT n / sum(n) OVER (PARTITION BY work_id) AS tf,
+        row_number() OVER (PARTITION BY work_id ORDER BY n DESC, word) AS rank
+    FROM counts
+)
+SELECT count(*) AS n, regr_slope(log10(tf), log10(rank)) AS slope,
+    regr_intercept(log10(tf), log10(rank)) AS intercept, regr_r2(log10(tf), log10(rank)) AS r_squared
+FROM ranked WHERE rank > 10 AND rank < 500"""
+
+FREQUENCY_HISTOGRAM_SQL = "WITH" + _COUNTS + r""",
+tf AS (SELECT work_id, n / sum(n) OVER (PARTITION BY work_id) AS tf FROM counts),
+binned AS (SELECT work_id, CAST(floor(tf / (CAST(0.0009 AS DOUBLE) / 30)) + 1 AS INTEGER) AS bin FROM tf WHERE tf < 0.0009)
+SELECT work_id, bin, (bin - 1) * CAST(0.0009 AS DOUBLE) / 30 AS lower, bin * CAST(0.0009 AS DOUBLE) / 30 AS upper, count(*) AS count
+FROM binned GROUP BY ALL"""
+
+CLOUD_WEIGHTS_SQL = "WITH" + _COUNTS + r""",
+words AS (SELECT word, count(*) AS n FROM tokens WHERE word NOT IN (SELECT word FROM stops) GROUP BY word)
+SELECT word, n, n / max(n) OVER () AS weight FROM words ORDER BY n DESC, word LIMIT 100"""
+
+APPROX_DISTINCT_WORDS_SQL = "WITH" + _COUNTS + r"""
+SELECT work_id, count(*) AS words, CAST(count(DISTINCT word) AS DOUBLE) AS distinct_words FROM tokens GROUP BY work_id"""
+
+APPROX_TOP_WORDS_SQL = "WITH" + _COUNTS + r"""
+SELECT word, count(*) AS n FROM tokens GROUP BY word ORDER BY n DESC, word LIMIT 50"""

@@ -51,3 +51,27 @@ def catalog_language(works: DataFrame) -> DataFrame:
     return works.select("work_id", lang.alias("language")).where(
         F.col("language").isNotNull() & (F.col("language") != "")
     )
+
+
+# Reference SQL (DuckDB dialect) for the shared inputs; the per-job SQL in
+# the sibling modules builds on these common table expressions. Tables are
+# views named after the archive tables.
+CURRENT_LINES_SQL = r"""
+current_lines AS (
+    SELECT * FROM text_lines
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY revision DESC, loaded_at DESC) = 1
+),
+numbered AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY work_id ORDER BY line_no, line_id) AS linenumber,
+        sum(CASE WHEN regexp_matches(text, '^(?i)chapter [0-9ivxlc]') THEN 1 ELSE 0 END)
+            OVER (PARTITION BY work_id ORDER BY line_no, line_id ROWS UNBOUNDED PRECEDING) AS chapter,
+        regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}_]+(?:[''’][\p{L}\p{M}\p{N}_]+)*') AS w
+    FROM current_lines
+),
+tokens AS (
+    SELECT work_id, line_no, linenumber, chapter,
+        CAST(UNNEST(range(1, len(w) + 1)) AS INTEGER) AS pos, UNNEST(w) AS word
+    FROM numbered
+),
+stops AS (SELECT DISTINCT lower(trim(word)) AS word FROM stop_words)"""

@@ -140,3 +140,112 @@ def term_trends(spark: SparkSession, data_dir: str, terms: list[str] | None = No
         "year_total",
         (F.coalesce(F.col("count"), F.lit(0)) / F.col("year_total")).alias("share"),
     )
+
+
+def local_quadratic(points: DataFrame, group: str, x: str, y: str, span: float = 0.75) -> DataFrame:
+    """Local quadratic regression (tricube weights) of ``y`` on ``x`` at every ``x`` of each group.
+
+    For each point x0 the ``ceil(span * m)`` nearest points of its group
+    (m points in the group; distance ties go to the earlier x) are
+    weighted by ``(1 - (d / D)^3)^3`` with D their largest distance, and
+    ``y = a + b (x - x0) + c (x - x0)^2`` is fitted by weighted least
+    squares; the fitted value is ``a``. A group is one series (a term's
+    years), so pairing points inside it is bounded by the series length.
+    """
+    from pyspark.sql import Window
+
+    target = points.select(group, F.col(x).alias("_x0"), F.col(y).alias("_y0"))
+    near = points.select(group, F.col(x).alias("_x"), F.col(y).alias("_y"))
+    pairs = target.join(near, group).withColumn("_u", (F.col("_x") - F.col("_x0")).cast("double"))
+    w_pt = Window.partitionBy(group, "_x0")
+    ranked = pairs.withColumn("_m", F.count("*").over(w_pt)).withColumn(
+        "_r", F.row_number().over(w_pt.orderBy(F.abs("_u"), F.col("_x")))
+    ).where(F.col("_r") <= F.ceil(F.col("_m") * F.lit(span)))
+    with_d = ranked.withColumn("_D", F.max(F.abs("_u")).over(w_pt))
+    weight = F.when(F.col("_D") == 0, F.lit(1.0)).otherwise(
+        F.pow(1 - F.pow(F.abs("_u") / F.col("_D"), 3), 3)
+    )
+    u = F.col("_u")
+    w = weight
+    sums = with_d.groupBy(group, "_x0", "_y0").agg(
+        *[F.sum(w * F.pow(u, k)).alias(f"s{k}") for k in range(5)],
+        *[F.sum(w * F.pow(u, k) * F.col("_y")).alias(f"t{k}") for k in range(3)],
+    )
+    s = {k: F.col(f"s{k}") for k in range(5)}
+    t = {k: F.col(f"t{k}") for k in range(3)}
+    det = s[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (s[1] * s[4] - s[2] * s[3]) + s[2] * (s[1] * s[3] - s[2] * s[2])
+    det_a = t[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (t[1] * s[4] - t[2] * s[3]) + s[2] * (t[1] * s[3] - t[2] * s[2])
+    return sums.select(
+        group, F.col("_x0").alias(x), F.col("_y0").alias(y),
+        F.when(det != 0, det_a / det).alias("fitted"),
+    )
+
+
+def smooth_trends(spark: SparkSession, data_dir: str, terms: list[str] | None = None,
+                  span: float = 0.75) -> DataFrame:
+    """Local quadratic smoothing of the chosen terms' yearly shares."""
+    trends = term_trends(spark, data_dir, terms).select("term", "year", "share")
+    return local_quadratic(trends, "term", "year", "share", span).select("term", "year", "share", "fitted")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_PRESS = r"""
+cells AS (SELECT document, term, CAST(sum(count) AS BIGINT) AS count FROM press_counts GROUP BY ALL HAVING sum(count) > 0),
+vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id FROM (SELECT DISTINCT term FROM cells))"""
+
+PRESS_MATRIX_IMPORT_SQL = "WITH" + _PRESS + r"""
+SELECT document, term, term_id, count FROM cells JOIN vocab USING (term)"""
+
+FROM_MATRIX_SQL = "WITH" + _PRESS + r"""
+SELECT document, term, count FROM cells"""
+
+MATRIX_VOCABULARY_SQL = r"""
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id,
+    count(DISTINCT document) AS documents, CAST(sum(count) AS BIGINT) AS total
+FROM address_counts GROUP BY term"""
+
+MATRIX_SHAPE_SQL = "WITH" + _PRESS + r""",
+address AS (SELECT document, term, sum(count) AS count FROM address_counts GROUP BY ALL HAVING sum(count) > 0),
+shapes AS (
+    SELECT 'press' AS matrix, count(DISTINCT document) AS documents, count(DISTINCT term) AS terms, count(*) AS cells FROM cells
+    UNION ALL
+    SELECT 'address', count(DISTINCT document), count(DISTINCT term), count(*) FROM address
+)
+SELECT matrix, documents, terms, cells, 1 - cells / (documents * terms) AS sparsity FROM shapes"""
+
+DOCUMENT_LOOKUP_SQL = r"""
+WITH doc AS (SELECT min(document) AS d FROM press_counts),
+cells AS (SELECT term, CAST(sum(count) AS BIGINT) AS count FROM press_counts, doc
+          WHERE document = d GROUP BY term HAVING sum(count) > 0)
+SELECT term, count, row_number() OVER (ORDER BY count DESC, term) AS rank FROM cells"""
+
+TEXT_TO_MATRIX_SQL = r"""
+WITH firsts AS (SELECT * FROM articles QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY received_at) = 1),
+words AS (
+    SELECT article_id, UNNEST(regexp_extract_all(lower(body), '[\p{L}\p{M}\p{N}_]+(?:[''’][\p{L}\p{M}\p{N}_]+)*')) AS term
+    FROM firsts
+),
+counts AS (SELECT article_id, term, count(*) AS count FROM words GROUP BY ALL),
+vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id FROM (SELECT DISTINCT term FROM counts))
+SELECT article_id, term, term_id, count FROM counts JOIN vocab USING (term)"""
+
+ADDRESS_TF_IDF_SQL = r"""
+WITH weighted AS (
+    SELECT document, term, count, count / sum(count) OVER (PARTITION BY document) AS tf,
+        ln((SELECT count(DISTINCT document) FROM address_counts) / count(*) OVER (PARTITION BY term)) AS idf
+    FROM address_counts
+)
+SELECT document, term, count, tf, idf, tf * idf AS tf_idf FROM weighted
+QUALIFY rank() OVER (PARTITION BY document ORDER BY tf * idf DESC) <= 10"""
+
+TERM_TRENDS_SQL = r"""
+WITH cells AS (
+    SELECT CAST(regexp_extract(document, '^([0-9]{4})', 1) AS INTEGER) AS year, term, count
+    FROM address_counts WHERE regexp_matches(document, '^[0-9]{4}')
+),
+chosen AS (SELECT term FROM address_counts GROUP BY term ORDER BY sum(count) DESC, term LIMIT 6),
+years AS (SELECT year, CAST(sum(count) AS BIGINT) AS year_total FROM cells GROUP BY year),
+counts AS (SELECT year, term, sum(count) AS count FROM cells WHERE term IN (SELECT term FROM chosen) GROUP BY ALL)
+SELECT y.year, c.term, CAST(coalesce(k.count, 0) AS BIGINT) AS count, y.year_total,
+    coalesce(k.count, 0) / y.year_total AS share
+FROM years y CROSS JOIN chosen c LEFT JOIN counts k ON k.year = y.year AND k.term = c.term"""

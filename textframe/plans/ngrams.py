@@ -93,3 +93,46 @@ def graph_rows(edges: DataFrame, weight: str) -> DataFrame:
         F.lit(None).cast(edges.schema[weight].dataType).alias(weight),
     )
     return edge_rows.unionByName(vertex_rows)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_BIGRAMS = inputs.CURRENT_LINES_SQL + r""",
+bigrams AS (
+    SELECT work_id, UNNEST(list_transform(range(1, len(w)), lambda i: [w[i], w[i + 1]])) AS b FROM numbered
+),
+kept AS (
+    SELECT work_id, b[1] AS word1, b[2] AS word2 FROM bigrams
+    WHERE b[1] NOT IN (SELECT word FROM stops) AND b[2] NOT IN (SELECT word FROM stops)
+)"""
+
+NGRAM_COUNTS_SQL = "WITH" + _BIGRAMS + r"""
+SELECT b[1] || ' ' || b[2] AS bigram, count(*) AS n FROM bigrams GROUP BY ALL"""
+
+COUNT_BIGRAMS_SQL = "WITH" + _BIGRAMS + r"""
+SELECT word1, word2, count(*) AS n FROM kept GROUP BY ALL"""
+
+NEIGHBOUR_WORDS_SQL = "WITH" + _BIGRAMS + r""",
+target AS (SELECT min(lower(trim(word))) AS t FROM stop_words WHERE lexicon = 'negators')
+SELECT 'after' AS side, b[2] AS neighbour, count(*) AS n FROM bigrams, target WHERE b[1] = t GROUP BY ALL
+UNION ALL
+SELECT 'before', b[1], count(*) FROM bigrams, target WHERE b[2] = t GROUP BY ALL"""
+
+NGRAM_TF_IDF_SQL = "WITH" + _BIGRAMS + r""",
+counts AS (SELECT work_id, word1 || ' ' || word2 AS bigram, count(*) AS n FROM kept GROUP BY ALL),
+weighted AS (
+    SELECT work_id, bigram, n, n / sum(n) OVER (PARTITION BY work_id) AS tf,
+        ln((SELECT count(DISTINCT work_id) FROM counts) / count(*) OVER (PARTITION BY bigram)) AS idf
+    FROM counts
+)
+SELECT work_id, bigram, n, tf, idf, tf * idf AS tf_idf FROM weighted
+QUALIFY rank() OVER (PARTITION BY work_id ORDER BY tf * idf DESC) <= 12"""
+
+BIGRAM_GRAPH_SQL = "WITH" + _BIGRAMS + r""",
+edges AS (
+    SELECT word1, word2, count(*) AS n FROM kept GROUP BY ALL
+    HAVING count(*) > 20 AND NOT regexp_matches(word1, '[0-9]') AND NOT regexp_matches(word2, '[0-9]')
+)
+SELECT 'edge' AS kind, word1 AS src, word2 AS dst, n FROM edges
+UNION ALL
+SELECT DISTINCT 'vertex', w, CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT)
+FROM (SELECT word1 AS w FROM edges UNION SELECT word2 FROM edges)"""

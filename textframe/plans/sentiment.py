@@ -240,3 +240,136 @@ def comparison_weights(spark: SparkSession, data_dir: str, k: int = 100) -> Data
         "word", chosen.alias("class"), F.greatest(*excess.values()).alias("excess")
     )
     return top_k_global(scored, [F.col("excess").desc(), F.col("word").asc()], k)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_LEXICONS = inputs.CURRENT_LINES_SQL + r""",
+polar AS (SELECT DISTINCT lower(trim(word)) AS word, sentiment FROM lexicon_entries
+          WHERE lexicon = 'polar' AND sentiment IN ('positive', 'negative')),
+scored AS (SELECT DISTINCT lower(trim(word)) AS word, score FROM lexicon_entries
+           WHERE lexicon = 'scored' AND score IS NOT NULL),
+emotion AS (SELECT DISTINCT lower(trim(word)) AS word, sentiment FROM lexicon_entries
+            WHERE lexicon = 'emotion' AND sentiment IS NOT NULL),
+polar_blocks AS (
+    SELECT work_id, CAST(floor(line_no / 80) AS BIGINT) AS block,
+        count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+        count(*) FILTER (WHERE sentiment = 'negative') AS negative
+    FROM tokens JOIN polar USING (word) GROUP BY ALL
+)"""
+
+WORK_SENTIMENT_TRAJECTORY_SQL = "WITH" + _LEXICONS + r"""
+SELECT work_id, block, positive, negative, positive - negative AS sentiment FROM polar_blocks"""
+
+SCORED_TRAJECTORY_SQL = "WITH" + _LEXICONS + r"""
+SELECT work_id, CAST(floor(line_no / 80) AS BIGINT) AS block, count(*) AS hits, CAST(sum(score) AS BIGINT) AS sentiment
+FROM tokens JOIN scored USING (word) GROUP BY ALL"""
+
+COMPARE_LEXICONS_SQL = "WITH" + _LEXICONS + r""",
+methods AS (
+    SELECT 'scored' AS method, word, CAST(score AS BIGINT) AS value FROM scored
+    UNION ALL SELECT 'polar', word, CASE WHEN sentiment = 'positive' THEN 1 ELSE -1 END FROM polar
+    UNION ALL SELECT 'emotion', word, CASE WHEN sentiment = 'positive' THEN 1 ELSE -1 END FROM emotion
+        WHERE sentiment IN ('positive', 'negative')
+)
+SELECT method, CAST(floor(line_no / 80) AS BIGINT) AS block, CAST(sum(value) AS BIGINT) AS sentiment
+FROM tokens JOIN methods USING (word) WHERE work_id = 1 GROUP BY ALL"""
+
+LEXICON_BALANCE_SQL = r"""
+SELECT lexicon, sentiment, count(DISTINCT lower(trim(word))) AS words FROM lexicon_entries
+WHERE lexicon IN ('polar', 'emotion') AND sentiment IS NOT NULL GROUP BY ALL"""
+
+SENTIMENT_WORDS_SQL = "WITH" + _LEXICONS + r"""
+SELECT sentiment, word, count(*) AS n FROM tokens JOIN polar USING (word) GROUP BY sentiment, word
+QUALIFY rank() OVER (PARTITION BY sentiment ORDER BY count(*) DESC) <= 10"""
+
+MOST_NEGATIVE_CHAPTER_SQL = "WITH" + _LEXICONS + r""",
+neg AS (SELECT DISTINCT word FROM polar WHERE sentiment = 'negative'),
+per_chapter AS (
+    SELECT work_id, CAST(chapter AS BIGINT) AS chapter,
+        count(*) FILTER (WHERE word IN (SELECT word FROM neg)) AS negative, count(*) AS words
+    FROM tokens WHERE chapter > 0 GROUP BY ALL
+)
+SELECT work_id, chapter, negative, words, negative / words AS ratio FROM per_chapter WHERE negative > 0
+QUALIFY rank() OVER (PARTITION BY work_id ORDER BY negative / words DESC) = 1"""
+
+NEGATED_SENTIMENT_SQL = "WITH" + _LEXICONS + r""",
+negators AS (SELECT DISTINCT lower(trim(word)) AS word FROM stop_words WHERE lexicon = 'negators'),
+bigrams AS (SELECT UNNEST(list_transform(range(1, len(w)), lambda i: [w[i], w[i + 1]])) AS b FROM numbered),
+counts AS (
+    SELECT b[1] AS negator, b[2] AS word, s.score, count(*) AS n
+    FROM bigrams JOIN scored s ON s.word = b[2]
+    WHERE b[1] IN (SELECT word FROM negators) GROUP BY ALL
+)
+SELECT negator, word, score, n, n * score AS contribution FROM counts
+QUALIFY rank() OVER (PARTITION BY negator ORDER BY abs(n * score) DESC) <= 12"""
+
+SIGNED_CONTRIBUTION_SQL = r"""
+WITH polar AS (SELECT DISTINCT lower(trim(word)) AS word, sentiment FROM lexicon_entries
+               WHERE lexicon = 'polar' AND sentiment IN ('positive', 'negative')),
+sums AS (SELECT term, sentiment, CAST(sum(count) AS BIGINT) AS n FROM press_counts
+         JOIN polar ON polar.word = press_counts.term GROUP BY ALL)
+SELECT term, sentiment, n, CASE WHEN sentiment = 'positive' THEN n ELSE -n END AS signed FROM sums WHERE n >= 200"""
+
+SENTIMENT_CLASS_TABLE_SQL = "WITH" + _LEXICONS + r"""
+SELECT work_id,
+    count(*) FILTER (WHERE sentiment = 'anger') AS anger,
+    count(*) FILTER (WHERE sentiment = 'anticipation') AS anticipation,
+    count(*) FILTER (WHERE sentiment = 'disgust') AS disgust,
+    count(*) FILTER (WHERE sentiment = 'fear') AS fear,
+    count(*) FILTER (WHERE sentiment = 'joy') AS joy,
+    count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+    count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+    count(*) FILTER (WHERE sentiment = 'sadness') AS sadness,
+    count(*) FILTER (WHERE sentiment = 'surprise') AS surprise,
+    count(*) FILTER (WHERE sentiment = 'trust') AS trust
+FROM tokens JOIN emotion USING (word)
+WHERE sentiment IN ('anger', 'anticipation', 'disgust', 'fear', 'joy', 'negative', 'positive',
+                    'sadness', 'surprise', 'trust')
+GROUP BY work_id"""
+
+ARTICLE_SENTIMENT_SQL = r"""
+WITH firsts AS (SELECT * FROM articles QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY received_at) = 1),
+scored AS (SELECT DISTINCT lower(trim(word)) AS word, score FROM lexicon_entries
+           WHERE lexicon = 'scored' AND score IS NOT NULL),
+per_word AS (SELECT word, count(*) AS k, sum(score) AS s FROM scored GROUP BY word),
+words AS (
+    SELECT article_id, UNNEST(regexp_extract_all(lower(concat_ws(' ', heading, body)),
+        '[\p{L}\p{M}\p{N}_]+(?:[''’][\p{L}\p{M}\p{N}_]+)*')) AS word
+    FROM firsts
+),
+per_article AS (
+    SELECT article_id, count(*) AS words, CAST(coalesce(sum(k), 0) AS BIGINT) AS hits,
+        CAST(coalesce(sum(s), 0) AS BIGINT) AS score
+    FROM words LEFT JOIN per_word USING (word) GROUP BY article_id
+)
+SELECT f.article_id, coalesce(words, 0) AS words, coalesce(hits, 0) AS hits, coalesce(score, 0) AS score
+FROM firsts f LEFT JOIN per_article USING (article_id)"""
+
+EMOTION_WORDS_SQL = "WITH" + _LEXICONS + r"""
+SELECT word, count(*) AS n FROM tokens
+WHERE work_id = 1 AND word IN (SELECT word FROM emotion WHERE sentiment = 'joy') GROUP BY word"""
+
+WORKS_BY_MEAN_SENTIMENT_SQL = "WITH" + _LEXICONS + r""",
+per_work AS (
+    SELECT work_id, count(*) AS blocks, avg(positive - negative) AS mean_sentiment,
+        quantile_cont(positive - negative, 0.5) AS median_sentiment
+    FROM polar_blocks GROUP BY work_id
+)
+SELECT work_id, blocks, mean_sentiment, CAST(median_sentiment AS DOUBLE) AS median_sentiment,
+    row_number() OVER (ORDER BY mean_sentiment, work_id) AS "order"
+FROM per_work"""
+
+COMPARISON_WEIGHTS_SQL = "WITH" + _LEXICONS + r""",
+per_word AS (
+    SELECT word, count(*) FILTER (WHERE sentiment = 'negative') AS neg,
+        count(*) FILTER (WHERE sentiment = 'positive') AS pos
+    FROM tokens JOIN polar USING (word) GROUP BY word
+),
+rates AS (
+    SELECT word, neg / sum(neg) OVER () AS rn, pos / sum(pos) OVER () AS rp FROM per_word
+),
+excess AS (
+    SELECT word, rn - (rn + rp) / 2 AS en, rp - (rn + rp) / 2 AS ep FROM rates
+)
+SELECT word, CASE WHEN ep > en THEN 'positive' ELSE 'negative' END AS class, greatest(en, ep) AS excess
+FROM excess ORDER BY excess DESC, word LIMIT 100"""
