@@ -85,3 +85,18 @@ def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     for a, b in zip(g, w):
         assert a == b, f"{a} != {b}"
+
+
+@pytest.fixture()
+def archive(spark, tmp_path):
+    """Write small tables (name -> list of tuples) with the declared schemas; return the folder."""
+    from textframe.sources.tables import SCHEMAS
+
+    def build(**tables):
+        for name, rows in tables.items():
+            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(
+                str(tmp_path / f"{name}.parquet")
+            )
+        return str(tmp_path)
+
+    return build
