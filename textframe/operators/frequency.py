@@ -12,22 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textframe.session import materialize
+
 
 def count_terms(tokens: DataFrame, by: list[str], term: str = "word", out: str = "n") -> DataFrame:
     """Occurrences per ``by + [term]`` (partial aggregation before the shuffle)."""
     return tokens.groupBy(*by, term).agg(F.count("*").alias(out))
 
 
-def add_totals(counts: DataFrame, doc: list[str], n: str = "n", out: str = "total") -> DataFrame:
-    """Attach each document's total of ``n`` (aggregated, then joined back)."""
+def add_totals(counts: DataFrame, doc: list[str], n: str = "n", out: str = "total",
+               reuse: bool = True) -> DataFrame:
+    """Attach each document's total of ``n`` (aggregated, then joined back).
+
+    The counts feed both sides of the join, so they are materialized once
+    (``reuse``) rather than recomputed from the text for each side.
+    """
+    counts = materialize(counts) if reuse else counts
     totals = counts.groupBy(*doc).agg(F.sum(n).alias(out))
     return counts.join(totals, doc)
 
 
 def term_frequency(counts: DataFrame, doc: list[str], n: str = "n",
-                   total: str = "total", out: str = "tf") -> DataFrame:
+                   total: str = "total", out: str = "tf", reuse: bool = True) -> DataFrame:
     """``tf = n / total`` with the document's total attached."""
-    return add_totals(counts, doc, n, total).withColumn(
+    return add_totals(counts, doc, n, total, reuse).withColumn(
         out, F.col(n).cast("double") / F.col(total)
     )
 
@@ -38,7 +46,8 @@ def tf_idf(counts: DataFrame, doc: list[str], term: str = "word", n: str = "n")
     ``N`` is the number of documents present in ``counts``; ``df`` the
     number holding the term. Terms in every document get idf 0.
     """
-    with_tf = term_frequency(counts, doc, n)
+    counts = materialize(counts)
+    with_tf = term_frequency(counts, doc, n, reuse=False)
     doc_freq = counts.groupBy(term).agg(F.count("*").alias("_df"))
     n_docs = counts.select(*doc).distinct().agg(F.count("*")).scalar()
     return (

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textframe.session import materialize
+
 
 def number_in_order(
     df: DataFrame,
@@ -29,7 +31,7 @@ def number_in_order(
     """
     by = by or []
     names = [f"_bk{i}" for i in range(len(buckets))]
-    keyed = df
+    keyed = materialize(df)
     for name, (key, _) in zip(names, buckets):
         keyed = keyed.withColumn(name, key)
     sort_exprs = [F.col(n).asc() if up else F.col(n).desc() for n, (_, up) in zip(names, buckets)]

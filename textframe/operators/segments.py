@@ -46,11 +46,15 @@ def number_lines(
     """Add ``linenumber`` (1-based rank in reading order) and ``chapter``.
 
     ``chapter`` counts the heading lines so far, this one included; lines
-    before the first heading are chapter 0.
+    before the first heading are chapter 0. A ``_head`` column (0/1) already
+    present is used as the heading flag: computed before de-duplication it
+    lets the per-block count branch shuffle only narrow rows, not the text.
     """
+    if "_head" not in lines.columns:
+        lines = lines.withColumn("_head", is_chapter_heading(text, heading).cast("long"))
     base = lines.withColumn("_block", F.floor(F.col(order) / F.lit(block_lines))).withColumn(
-        "_head", is_chapter_heading(text, heading).cast("long")
-    ).withColumn("_one", F.lit(1).cast("long"))
+        "_one", F.lit(1).cast("long")
+    )
     offsets = _block_offsets(base, [group], {"lines": "_one", "heads": "_head"})
     order_cols = [order] + ([tie] if tie and tie in lines.columns else [])
     in_block = Window.partitionBy(group, "_block").orderBy(*order_cols)

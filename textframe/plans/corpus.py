@@ -14,7 +14,7 @@ from textframe.operators.tokenize import tokenize_ngrams as ngram_rows
 from textframe.operators.tokenize import tokenize_sentences as sentence_rows
 from textframe.operators.tokenize import tokenize_words
 from textframe.plans import inputs
-from textframe.session import work_path
+from textframe.session import materialize, work_path
 from textframe.sources import lines as line_sources
 from textframe.sources.tables import read_table
 
@@ -88,10 +88,10 @@ def chapter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and words per chapter, with the work's number of chapters on each row."""
     numbered = inputs.numbered_lines(spark, data_dir)
-    per_chapter = numbered.groupBy("work_id", "chapter").agg(
+    per_chapter = materialize(numbered.groupBy("work_id", "chapter").agg(
         F.count("*").alias("lines"),
         F.sum(F.size(word_array("text"))).cast("long").alias("words"),
-    )
+    ))
     chapters = per_chapter.groupBy("work_id").agg(F.max("chapter").alias("chapters"))
     return per_chapter.join(chapters, "work_id").select(
         "work_id", "chapter", "lines", "words", "chapters"
@@ -157,9 +157,9 @@ def split_chapters_by_pattern(spark: SparkSession, data_dir: str,
                               pattern: str = CHAPTER_WORD) -> DataFrame:
     """Each work's whole text cut at every chapter word, pieces lower-cased and numbered."""
     pieces = split_at_pattern(inputs.lines(spark, data_dir), pattern)
-    kept = pieces.select(
+    kept = materialize(pieces.select(
         "work_id", "piece_index", F.lower(F.col("piece")).alias("piece")
-    ).where(~F.col("piece").rlike(r"^\s*$"))
+    ).where(~F.col("piece").rlike(r"^\s*$")))
     numbered = number_in_order(
         kept.select("work_id", "piece_index"),
         buckets=[(F.floor(F.col("piece_index") / F.lit(1 << 16)), True)],

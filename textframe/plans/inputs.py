@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textframe.functions.text import is_chapter_heading
 from textframe.operators.segments import number_lines
 from textframe.operators.tokenize import tokenize_words
 from textframe.sources.articles import earliest_deliveries
@@ -20,7 +21,10 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines with ``linenumber`` and ``chapter`` in reading order per work."""
-    return number_lines(lines(spark, data_dir))
+    raw = read_table(spark, data_dir, "text_lines").withColumn(
+        "_head", is_chapter_heading("text").cast("long")
+    )
+    return number_lines(current_lines(raw))
 
 
 def tokens(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:

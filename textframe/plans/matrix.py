@@ -18,7 +18,7 @@ from textframe.operators.matrix import (
 from textframe.operators.tokenize import tokenize_words
 from textframe.plans import inputs
 from textframe.plans.corpus import chapter_word_counts
-from textframe.session import work_path
+from textframe.session import materialize, work_path
 from textframe.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def press_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def press_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cells with ids, the vocabulary and one sparse row per document."""
-    cells = press_cells(spark, data_dir)
+    cells = materialize(press_cells(spark, data_dir))
     vocab = vocabulary(cells)
     size = vocab.agg(F.count("*")).scalar()
     with_ids = with_term_ids(cells, vocab)
@@ -55,7 +55,7 @@ def text_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article body words straight to ``(article_id, term, term_id, count)`` triplets."""
     bodies = inputs.articles(spark, data_dir).select("article_id", "body")
     words = tokenize_words(bodies, text="body", keep=["article_id"], word="term")
-    counts = count_terms(words, ["article_id"], term="term", out="count")
+    counts = materialize(count_terms(words, ["article_id"], term="term", out="count"))
     return with_term_ids(counts, vocabulary(counts)).select("article_id", "term", "term_id", "count")
 
 
@@ -99,9 +99,8 @@ def document_lookup(spark: SparkSession, data_dir: str, document: int | None = N
 def to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chapter word counts as one sparse count vector per chapter over a shared vocabulary."""
     works = read_table(spark, data_dir, "works").select("work_id")
-    cells = chapter_word_counts(spark, data_dir).join(works, "work_id", "left_semi").withColumnRenamed(
-        "word", "term"
-    )
+    cells = materialize(chapter_word_counts(spark, data_dir).join(works, "work_id", "left_semi")
+                        .withColumnRenamed("word", "term"))
     vocab = vocabulary(cells)
     size = vocab.agg(F.count("*")).scalar()
     return to_sparse_rows(with_term_ids(cells, vocab), ["work_id", "chapter"], size, value="n")

@@ -14,12 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textframe.functions.text import normalized_word
+from textframe.functions.text import normalized_word, word_array
 from textframe.operators.frequency import count_terms, top_k_global, top_n_ties
 from textframe.operators.ordering import number_in_order
 from textframe.operators.tokenize import bigram_words, tokenize_words
 from textframe.plans import inputs
-from textframe.session import work_path
+from textframe.session import materialize, work_path
 from textframe.sources.lexicons import (
     EMOTION_CLASSES,
     POLAR_CLASSES,
@@ -171,19 +171,15 @@ def article_scores(spark: SparkSession, data_dir: str, articles: DataFrame | Non
     """
     arts = inputs.articles(spark, data_dir) if articles is None else articles
     text = F.concat_ws(" ", F.col("heading"), F.col("body"))
-    words = tokenize_words(arts.select("article_id", text.alias("text")), keep=["article_id"])
+    words = arts.select("article_id", F.explode_outer(word_array(text)).alias("word"))
     per_word = scored_lexicon(_lexicon(spark, data_dir)).groupBy("word").agg(
         F.count("*").alias("_k"), F.sum("score").alias("_s")
     )
-    per_article = words.join(per_word, "word", "left").groupBy("article_id").agg(
-        F.count("*").alias("words"),
+    return words.join(per_word, "word", "left").groupBy("article_id").agg(
+        F.count("word").alias("words"),
         F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("hits"),
         F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("score"),
     )
-    return arts.select("article_id").join(per_article, "article_id", "left").select(
-        "article_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("words", "hits", "score")],
-    )
 
 
 def article_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,9 +224,9 @@ def lexicon_validation(spark: SparkSession, data_dir: str, output: str | None =
 def comparison_weights(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Each polar word in the class where its rate most exceeds its mean rate; top ``k``."""
     hits = inputs.tokens(spark, data_dir).join(_polar(spark, data_dir), "word")
-    per_word = hits.groupBy("word").agg(
+    per_word = materialize(hits.groupBy("word").agg(
         *[F.count_if(F.col("sentiment") == c).alias(c) for c in POLAR_CLASSES]
-    )
+    ))
     totals = {c: per_word.agg(F.sum(c)).scalar() for c in POLAR_CLASSES}
     rates = {c: F.col(c) / totals[c] for c in POLAR_CLASSES}
     mean = sum(rates.values()) / F.lit(len(POLAR_CLASSES))

@@ -69,3 +69,16 @@ def builder(app: str = "textframe", master: str | None = None) -> SparkSession.B
     if master:
         b = b.master(master)
     return b
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint directory and read it back.
+
+    Used where one intermediate feeds several branches of a plan (counts
+    that give totals, document frequencies and the document count): the
+    upstream scan, de-duplication shuffle and tokenization then run once
+    instead of once per branch, and the lineage is cut, so a lost
+    executor re-reads the checkpoint rather than recomputing from text.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
