@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -64,7 +65,9 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
@@ -77,10 +80,10 @@ def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
     """The Spark result equals the DuckDB result as a multiset of rows (doubles to 9 places)."""
     got = [tuple(r) for r in spark_df.collect()]
     con = duck(data_dir)
-    want_df = con.execute(sql).fetchdf()
-    want = [tuple(None if (isinstance(x, float) and math.isnan(x)) else x for x in r)
-            for r in want_df.itertuples(index=False, name=None)]
-    assert list(want_df.columns) == spark_df.columns
+    cursor = con.execute(sql)
+    columns = [d[0] for d in cursor.description]
+    want = cursor.fetchall()
+    assert columns == spark_df.columns
     g, w = canonical(got), canonical(want)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     for a, b in zip(g, w):

@@ -192,7 +192,7 @@ def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_words_in_order(spark: SparkSession, data_dir: str, work_id: int = 1) -> DataFrame:
     """Distinct words of one work numbered by first appearance."""
-    lines = inputs.lines(spark, data_dir).where(F.col("work_id") == work_id)
+    lines = inputs.lines(spark, data_dir, work_id)
     words = tokenize_words(lines.select("line_no", "text"), keep=["line_no"])
     first = words.groupBy("word").agg(F.min(F.struct("line_no", "pos")).alias("_first")).select(
         "word", F.col("_first.line_no").alias("first_line"), F.col("_first.pos").alias("first_pos")
@@ -263,3 +263,28 @@ DISTINCT_WORDS_IN_ORDER_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
     FROM tokens WHERE work_id = 1 GROUP BY word
 )
 SELECT word, first_line, first_pos, row_number() OVER (ORDER BY first_line, first_pos) AS "order" FROM firsts"""
+
+CURATE_LINES_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r"""
+SELECT line_id, work_id, line_no, text, revision, loaded_at FROM current_lines
+WHERE text IS NOT NULL AND work_id IN (SELECT work_id FROM works)"""
+
+SPLIT_CHAPTERS_BY_PATTERN_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+joined AS (
+    SELECT work_id, regexp_split_to_array(string_agg(coalesce(text, ''), chr(10) ORDER BY line_no),
+        'Chapter|CHAPTER [0-9IVXLC]') AS parts
+    FROM current_lines GROUP BY work_id
+),
+pieces AS (SELECT work_id, UNNEST(range(1, len(parts) + 1)) AS idx, lower(UNNEST(parts)) AS piece FROM joined)
+SELECT work_id, CAST(row_number() OVER (PARTITION BY work_id ORDER BY idx) AS INTEGER) AS piece_no, piece
+FROM pieces WHERE NOT regexp_matches(piece, '^\s*$')"""
+
+TOKENIZE_SENTENCES_SQL = r"""
+WITH firsts AS (SELECT * FROM articles QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY received_at) = 1),
+pieces AS (
+    SELECT article_id, list_filter(
+        list_transform(string_split(regexp_replace(body, '([.!?])\s+', '\1' || chr(1), 'g'), chr(1)),
+                       lambda s: lower(regexp_replace(s, '^\s+|\s+$', '', 'g'))),
+        lambda s: s <> '') AS s
+    FROM firsts WHERE body IS NOT NULL
+)
+SELECT article_id, CAST(UNNEST(range(1, len(s) + 1)) AS INTEGER) AS sentence_no, UNNEST(s) AS sentence FROM pieces"""

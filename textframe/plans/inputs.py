@@ -14,9 +14,17 @@ from textframe.sources.lines import current_lines
 from textframe.sources.tables import read_table
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every delivered line."""
-    return current_lines(read_table(spark, data_dir, "text_lines"))
+def lines(spark: SparkSession, data_dir: str, work_id: int | None = None) -> DataFrame:
+    """Current version of every delivered line (of one work if ``work_id`` is given).
+
+    A revision corrects a line's text only, so a line never changes work:
+    the work filter is applied to the raw deliveries, where it reaches the
+    Parquet scan, before the de-duplication shuffle.
+    """
+    raw = read_table(spark, data_dir, "text_lines")
+    if work_id is not None:
+        raw = raw.where(F.col("work_id") == work_id)
+    return current_lines(raw)
 
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +35,11 @@ def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_lines(current_lines(raw))
 
 
-def tokens(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+def tokens(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
+           work_id: int | None = None) -> DataFrame:
     """One row per word of every current line: ``keep + [pos, word]``."""
     keep = keep or ["work_id", "line_no"]
-    return tokenize_words(lines(spark, data_dir).select(*keep, "text"), keep=keep)
+    return tokenize_words(lines(spark, data_dir, work_id).select(*keep, "text"), keep=keep)
 
 
 def stop_words(spark: SparkSession, data_dir: str, lists: list[str] | None = None,

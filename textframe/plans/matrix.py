@@ -248,3 +248,15 @@ counts AS (SELECT year, term, sum(count) AS count FROM cells WHERE term IN (SELE
 SELECT y.year, c.term, CAST(coalesce(k.count, 0) AS BIGINT) AS count, y.year_total,
     coalesce(k.count, 0) / y.year_total AS share
 FROM years y CROSS JOIN chosen c LEFT JOIN counts k ON k.year = y.year AND k.term = c.term"""
+
+TO_MATRIX_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+cells AS (
+    SELECT work_id, CAST(chapter AS BIGINT) AS chapter, word AS term, count(*) AS n
+    FROM tokens WHERE chapter > 0 AND word NOT IN (SELECT word FROM stops)
+        AND work_id IN (SELECT work_id FROM works)
+    GROUP BY ALL
+),
+vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id FROM (SELECT DISTINCT term FROM cells))
+SELECT work_id, chapter, CAST((SELECT count(*) FROM vocab) AS INTEGER) AS size,
+    list(term_id ORDER BY term_id) AS indices, list(CAST(n AS DOUBLE) ORDER BY term_id) AS "values"
+FROM cells JOIN vocab USING (term) GROUP BY work_id, chapter"""

@@ -83,7 +83,7 @@ def method_lexicon(lexicon: DataFrame) -> DataFrame:
 
 def compare_lexicons(spark: SparkSession, data_dir: str, work_id: int = 1) -> DataFrame:
     """One work's block sentiment under the scored, polar and emotion lexicons."""
-    toks = inputs.tokens(spark, data_dir).where(F.col("work_id") == work_id)
+    toks = inputs.tokens(spark, data_dir, work_id=work_id)
     hits = toks.join(method_lexicon(_lexicon(spark, data_dir)), "word")
     return hits.groupBy("method", _block().alias("block")).agg(
         F.sum("value").cast("long").alias("sentiment")
@@ -193,7 +193,7 @@ def emotion_words(spark: SparkSession, data_dir: str, emotion: str = "joy",
     words = class_lexicon(_lexicon(spark, data_dir), "emotion").where(
         F.col("sentiment") == emotion
     ).select("word").distinct()
-    toks = inputs.tokens(spark, data_dir).where(F.col("work_id") == work_id)
+    toks = inputs.tokens(spark, data_dir, work_id=work_id)
     return count_terms(toks.join(words, "word"), [])
 
 
@@ -369,3 +369,17 @@ excess AS (
 )
 SELECT word, CASE WHEN ep > en THEN 'positive' ELSE 'negative' END AS class, greatest(en, ep) AS excess
 FROM excess ORDER BY excess DESC, word LIMIT 100"""
+
+LEXICON_VALIDATION_SQL = r"""
+WITH t AS (SELECT lexicon, lower(trim(word)) AS word, sentiment, score FROM lexicon_entries),
+valid AS (
+    SELECT DISTINCT * FROM t WHERE word IS NOT NULL AND word <> '' AND (
+        (lexicon = 'scored' AND score BETWEEN -5 AND 5 AND score <> 0 AND sentiment IS NULL)
+        OR (lexicon = 'polar' AND sentiment IN ('positive', 'negative') AND score IS NULL)
+        OR (lexicon = 'emotion' AND score IS NULL AND sentiment IN ('anger', 'anticipation', 'disgust',
+            'fear', 'joy', 'negative', 'positive', 'sadness', 'surprise', 'trust')))
+),
+conflicts AS (SELECT word FROM valid WHERE lexicon = 'scored' GROUP BY word HAVING count(DISTINCT score) > 1)
+SELECT lexicon, word, sentiment, score,
+    (lexicon = 'scored' AND word IN (SELECT word FROM conflicts)) AS conflict
+FROM valid"""

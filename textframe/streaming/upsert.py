@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ LOG_SCHEMA = (
 def _log(spark: SparkSession, store: str) -> DataFrame:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
@@ -100,3 +101,16 @@ def work_word_counts_upsert(spark: SparkSession, data_dir: str, store: str | Non
     for batch in delivery_batches(deliveries, batches):
         apply_batch(spark, store, batch)
     return word_counts(spark, store)
+
+
+# Reference SQL (DuckDB): the count table equals word counts over current lines.
+WORK_WORD_COUNTS_UPSERT_SQL = r"""
+WITH current_lines AS (
+    SELECT * FROM text_lines
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY revision DESC, loaded_at DESC) = 1
+),
+words AS (
+    SELECT work_id, UNNEST(regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}_]+(?:[''’][\p{L}\p{M}\p{N}_]+)*')) AS word
+    FROM current_lines
+)
+SELECT work_id, word, count(*) AS n FROM words GROUP BY ALL"""
