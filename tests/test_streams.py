@@ -98,9 +98,13 @@ def test_upsert_in_batches_equals_counts_over_current_lines(spark, tmp_path):
     batches = upsert.delivery_batches(deliveries, 3)
     for batch in batches:
         upsert.apply_batch(spark, store, batch)
+        if batch is batches[1]:
+            upsert.compact(spark, store)
     before = _rows(upsert.word_counts(spark, store), ["work_id", "word", "n"])
     upsert.apply_batch(spark, store, batches[1])
     assert _rows(upsert.word_counts(spark, store), ["work_id", "word", "n"]) == before
+    upsert.compact(spark, store)
+    assert _rows(upsert.word_counts(spark, store), ["work_id", "word", "n"]) == before
     current = inputs.lines(spark, DATA)
     want = current.select("work_id", F.explode(word_array("text")).alias("word")).groupBy("work_id", "word") \
         .agg(F.count("*").alias("n"))

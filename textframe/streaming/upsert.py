@@ -1,14 +1,23 @@
 """Keep a per-work word count table current as line deliveries arrive.
 
-The store is an append-only log with one folder per applied batch. A
-batch writes, in one job, the line versions it applied (``kind='line'``)
-and the word count changes they cause (``kind='delta'``): +1 for each
-word of a new version, -1 for each word of the version it replaces. The
-count table is the sum of all deltas per (work, word), zero sums left out.
+The store has a compacted base and an append-only log:
+
+* ``base/upto=N``: the count table ``(work_id, word, n)`` and the current
+  version of every line, folding in all batches up to ``N``;
+* ``log/batch=K``: for each batch applied since, the line versions it
+  applied (``kind='line'``) and the word count changes they cause
+  (``kind='delta'``): +1 for each word of a new version, -1 for each word
+  of the version it replaces. One batch is written in one job.
+
+The count table is the base plus the deltas of later batches, zero sums
+left out. ``compact`` folds the log into a new base, so reads and merges
+stay proportional to the recent log, not to every batch ever applied.
 
 A delivery is applied only if its revision is newer than the stored
 version of its line, so copies, older revisions and a batch applied a
-second time change nothing.
+second time change nothing. Revisions are compared on the narrow
+``(line_id, revision)`` columns; stored text is read only for the lines
+being replaced.
 """
 
 from __future__ import annotations
@@ -25,15 +34,46 @@ from textframe.sources.lines import current_lines
 from textframe.sources.tables import read_table
 
 LOG_SCHEMA = (
-    "kind string, line_id bigint, work_id bigint, revision int, text string, word string, dn bigint"
+    "kind string, line_id bigint, work_id bigint, revision int, text string, word string, dn bigint, batch bigint"
 )
+LINES_SCHEMA = "line_id bigint, work_id bigint, revision int, text string"
+COUNTS_SCHEMA = "work_id bigint, word string, n bigint"
 
 
-def _log(spark: SparkSession, store: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return None
+
+
+def _base_version(spark: SparkSession, store: str) -> int:
+    """The batch number folded into the newest complete base (0 when there is none).
+
+    A base counts only once its marker row is written, after its tables.
+    """
+    marks = _read(spark, f"{store}/base_marks", "upto bigint")
+    if marks is None:
+        return 0
+    found = marks.agg(F.max("upto")).first()[0]
+    return int(found) if found is not None else 0
+
+
+def _state(spark: SparkSession, store: str) -> tuple[int, DataFrame, DataFrame, DataFrame]:
+    """``(upto, base counts, base lines, log after upto)``."""
+    upto = _base_version(spark, store)
+    counts = _read(spark, f"{store}/base/upto={upto}/counts", COUNTS_SCHEMA) if upto else None
+    lines = _read(spark, f"{store}/base/upto={upto}/lines", LINES_SCHEMA) if upto else None
+    log = _read(spark, f"{store}/log", LOG_SCHEMA)
+    counts = counts if counts is not None else spark.createDataFrame([], COUNTS_SCHEMA)
+    lines = lines if lines is not None else spark.createDataFrame([], LINES_SCHEMA)
+    log = log.where(F.col("batch") > upto) if log is not None else spark.createDataFrame([], LOG_SCHEMA)
+    return upto, counts, lines, log
+
+
+def _stored_lines(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """All stored line versions: base lines and lines applied since."""
+    return lines.unionByName(log.where(F.col("kind") == "line").select("line_id", "work_id", "revision", "text"))
 
 
 def _word_deltas(lines: DataFrame, sign: int) -> DataFrame:
@@ -44,15 +84,19 @@ def _word_deltas(lines: DataFrame, sign: int) -> DataFrame:
 
 def apply_batch(spark: SparkSession, store: str, deliveries: DataFrame) -> None:
     """Merge one batch of line deliveries into the count store."""
+    upto, _, base_lines, log = _state(spark, store)
+    last = log.agg(F.max("batch")).first()[0]
+    batch = int(last if last is not None else upto) + 1
+    stored = _stored_lines(base_lines, log)
     incoming = current_lines(deliveries).select("line_id", "work_id", "revision", "text")
-    stored = _log(spark, store).where(F.col("kind") == "line").groupBy("line_id").agg(
-        F.max_by(F.struct("work_id", "revision", "text"), F.col("revision")).alias("_old")
-    )
-    compared = incoming.join(stored, "line_id", "left")
-    newer = compared.where(F.col("_old").isNull() | (F.col("revision") > F.col("_old.revision")))
-    replaced = newer.where(F.col("_old").isNotNull()).select(
-        F.col("_old.work_id").alias("work_id"), F.col("_old.text").alias("text")
+    held = stored.groupBy("line_id").agg(F.max("revision").alias("_held"))
+    newer = incoming.join(held, "line_id", "left").where(
+        F.col("_held").isNull() | (F.col("revision") > F.col("_held"))
     )
+    replaced = stored.join(
+        newer.where(F.col("_held").isNotNull()).select("line_id", F.col("_held").alias("revision")),
+        ["line_id", "revision"],
+    ).dropDuplicates(["line_id"]).select("work_id", "text")
     deltas = (
         _word_deltas(newer.select("work_id", "text"), 1)
         .unionByName(_word_deltas(replaced, -1))
@@ -65,14 +109,33 @@ def apply_batch(spark: SparkSession, store: str, deliveries: DataFrame) -> None:
     ).unionByName(deltas.select(
         F.lit("delta").alias("kind"), F.lit(None).cast("long").alias("line_id"), "work_id",
         F.lit(None).cast("int").alias("revision"), F.lit(None).cast("string").alias("text"), "word", "dn",
-    ))
-    log_rows.write.mode("append").parquet(f"{store}/log")
+    )).withColumn("batch", F.lit(batch).cast("long"))
+    log_rows.write.mode("append").partitionBy("batch").parquet(f"{store}/log")
 
 
 def word_counts(spark: SparkSession, store: str) -> DataFrame:
     """The current ``(work_id, word, n)`` table of the store."""
-    deltas = _log(spark, store).where(F.col("kind") == "delta")
-    return deltas.groupBy("work_id", "word").agg(F.sum("dn").alias("n")).where(F.col("n") > 0)
+    _, counts, _, log = _state(spark, store)
+    deltas = log.where(F.col("kind") == "delta").select("work_id", "word", F.col("dn").alias("n"))
+    return counts.unionByName(deltas).groupBy("work_id", "word").agg(F.sum("n").alias("n")).where(
+        F.col("n") > 0
+    )
+
+
+def compact(spark: SparkSession, store: str) -> int:
+    """Fold the log into a new base; returns the batch number the base covers."""
+    upto, _, base_lines, log = _state(spark, store)
+    last = log.agg(F.max("batch")).first()[0]
+    if last is None:
+        return upto
+    counts = word_counts(spark, store)
+    lines = _stored_lines(base_lines, log).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    current = current_lines(lines).select("line_id", "work_id", "revision", "text")
+    target = f"{store}/base/upto={int(last)}"
+    counts.write.mode("errorifexists").parquet(f"{target}/counts")
+    current.write.mode("errorifexists").parquet(f"{target}/lines")
+    spark.createDataFrame([(int(last),)], "upto bigint").write.mode("append").parquet(f"{store}/base_marks")
+    return int(last)
 
 
 def delivery_batches(lines: DataFrame, batches: int = 4) -> list[DataFrame]:
@@ -95,11 +158,12 @@ def delivery_batches(lines: DataFrame, batches: int = 4) -> list[DataFrame]:
 
 def work_word_counts_upsert(spark: SparkSession, data_dir: str, store: str | None = None,
                             batches: int = 4) -> DataFrame:
-    """Apply all line deliveries batch by batch in arrival order; return the count table."""
+    """Apply all line deliveries batch by batch in arrival order, compact, return the count table."""
     store = store or work_path(spark, f"word_count_store/{uuid.uuid4().hex}")
     deliveries = read_table(spark, data_dir, "text_lines")
     for batch in delivery_batches(deliveries, batches):
         apply_batch(spark, store, batch)
+    compact(spark, store)
     return word_counts(spark, store)
 
 
