@@ -260,3 +260,27 @@ vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS
 SELECT work_id, chapter, CAST((SELECT count(*) FROM vocab) AS INTEGER) AS size,
     list(term_id ORDER BY term_id) AS indices, list(CAST(n AS DOUBLE) ORDER BY term_id) AS "values"
 FROM cells JOIN vocab USING (term) GROUP BY work_id, chapter"""
+
+SMOOTH_TRENDS_SQL = r"""
+WITH trends AS (""" + TERM_TRENDS_SQL + r"""
+),
+pairs AS (
+    SELECT a.term, a.year AS x0, a.share AS y0, b.share AS y, CAST(b.year - a.year AS DOUBLE) AS u,
+        count(*) OVER (PARTITION BY a.term, a.year) AS m,
+        row_number() OVER (PARTITION BY a.term, a.year ORDER BY abs(b.year - a.year), b.year) AS r
+    FROM trends a JOIN trends b ON a.term = b.term
+),
+near AS (SELECT *, max(abs(u)) OVER (PARTITION BY term, x0) AS d FROM pairs WHERE r <= ceil(0.75 * m)),
+weighted AS (SELECT *, CASE WHEN d = 0 THEN 1.0 ELSE pow(1 - pow(abs(u) / d, 3), 3) END AS w FROM near),
+sums AS (
+    SELECT term, x0, y0, sum(w) AS s0, sum(w * u) AS s1, sum(w * u * u) AS s2, sum(w * u * u * u) AS s3,
+        sum(w * u * u * u * u) AS s4, sum(w * y) AS t0, sum(w * u * y) AS t1, sum(w * u * u * y) AS t2
+    FROM weighted GROUP BY term, x0, y0
+),
+solved AS (
+    SELECT *, s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s2 * s3) + s2 * (s1 * s3 - s2 * s2) AS det,
+        t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - t2 * s3) + s2 * (t1 * s3 - t2 * s2) AS det_a
+    FROM sums
+)
+SELECT term, CAST(x0 AS INTEGER) AS year, y0 AS share, CASE WHEN det <> 0 THEN det_a / det END AS fitted
+FROM solved"""
