@@ -67,3 +67,31 @@ def test_local_quadratic_matches_brute_force(spark):
     got = {r.year: r.fitted for r in local_quadratic(df, "term", "year", "share").collect()}
     for x, want in zip(xs, _loess_brute(xs, ys)):
         assert got[x] == pytest.approx(want, rel=1e-6, abs=1e-9)
+
+
+def test_frequency_correlation_matches_direct_computation(spark):
+    from tests.conftest import duck, scale_dir
+    from textframe.plans import frequency
+
+    data = scale_dir("sf0.01")
+    rows = duck(data).execute(frequency.COMPARE_FREQUENCIES_SQL).fetchall()
+    by_lang: dict[str, list[tuple[float, float]]] = {}
+    for lang, _, prop, base, _ in rows:
+        if prop is not None and base is not None:
+            by_lang.setdefault(lang, []).append((prop, base))
+    got = {r.language: r for r in frequency.frequency_correlation(spark, data).collect()}
+    assert set(got) == set(by_lang)
+    for lang, pts in by_lang.items():
+        x = np.array([p for p, _ in pts])
+        y = np.array([b for _, b in pts])
+        n = len(pts)
+        r = float(np.corrcoef(x, y)[0, 1])
+        t = r * math.sqrt((n - 2) / (1 - r * r))
+        row = got[lang]
+        assert row.n == n and row.df == n - 2
+        assert row.r == pytest.approx(r, abs=1e-9)
+        assert row.t == pytest.approx(t, rel=1e-7)
+        assert row.p_value == pytest.approx(t_two_sided_p(t, n - 2), rel=1e-7)
+        half = 1.959964 / math.sqrt(n - 3)
+        assert (row.conf_low, row.conf_high) == pytest.approx(
+            (math.tanh(math.atanh(r) - half), math.tanh(math.atanh(r) + half)), abs=1e-9)
