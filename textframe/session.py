@@ -13,26 +13,27 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_local_root: str | None = None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory of this session.
 
     On a cluster the setting must name a shared folder. Only a local-mode
-    session without the setting gets a private temporary folder, so that
-    tests and single-machine runs work out of the box.
+    session without the setting gets a private temporary folder (one per
+    process), so that tests and single-machine runs work out of the box.
     """
+    global _local_root
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="textframe-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    return root
+    if _local_root is None:
+        _local_root = tempfile.mkdtemp(prefix="textframe-")
+    return _local_root
 
 
 def work_path(spark: SparkSession, name: str) -> str:
