@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from textframe.operators.frequency import count_terms, rank_within, tf_idf, top_n_ties
 from textframe.operators.matrix import (
+    as_vectors,
     from_sparse_rows,
     summed_cells,
     to_sparse_rows,
@@ -37,11 +38,15 @@ def press_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def press_matrix_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the press vocabulary and sparse vectors; return the clean cells with term ids."""
+    """Write the press vocabulary and sparse vectors; return the clean cells with term ids.
+
+    Each document's row holds its vector twice: as ``size`` / ``indices`` /
+    ``values`` arrays and as an MLlib ``features`` vector ready for fitting.
+    """
     base = output or work_path(spark, f"press_matrix/{uuid.uuid4().hex}")
     cells, vocab, rows = press_matrix(spark, data_dir)
     vocab.write.mode("errorifexists").parquet(f"{base}/vocabulary")
-    rows.write.mode("errorifexists").parquet(f"{base}/vectors")
+    as_vectors(rows).write.mode("errorifexists").parquet(f"{base}/vectors")
     return cells.select("document", "term", "term_id", "count")
 
 
