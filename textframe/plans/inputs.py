@@ -2,37 +2,53 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textframe.functions.text import is_chapter_heading
 from textframe.operators.segments import number_lines
 from textframe.operators.tokenize import tokenize_words
 from textframe.sources.articles import earliest_deliveries
 from textframe.sources.lexicons import stop_word_set
 from textframe.sources.lines import current_lines
-from textframe.sources.tables import read_table
+from textframe.session import work_path
+from textframe.sources.tables import SCHEMAS, read_table
+
+
+_current_tables: dict[tuple[str, str], str] = {}
 
 
 def lines(spark: SparkSession, data_dir: str, work_id: int | None = None) -> DataFrame:
     """Current version of every delivered line (of one work if ``work_id`` is given).
 
+    De-duplicating deliveries shuffles all the text once. The result is
+    written as a Parquet table in the shared checkpoint directory the
+    first time an application needs it for ``data_dir``; later jobs of the
+    same application read that table, with column pruning and filter
+    pushdown, instead of shuffling the text again.
+
     A revision corrects a line's text only, so a line never changes work:
-    the work filter is applied to the raw deliveries, where it reaches the
-    Parquet scan, before the de-duplication shuffle.
+    before the table exists, a single-work request filters the raw
+    deliveries, where the filter reaches the Parquet scan, and
+    de-duplicates only that work.
     """
-    raw = read_table(spark, data_dir, "text_lines")
-    if work_id is not None:
-        raw = raw.where(F.col("work_id") == work_id)
-    return current_lines(raw)
+    key = (spark.sparkContext.applicationId, data_dir)
+    path = _current_tables.get(key)
+    if path is None and work_id is not None:
+        raw = read_table(spark, data_dir, "text_lines").where(F.col("work_id") == work_id)
+        return current_lines(raw)
+    if path is None:
+        path = work_path(spark, f"current_lines/{uuid.uuid4().hex}")
+        current_lines(read_table(spark, data_dir, "text_lines")).write.mode("errorifexists").parquet(path)
+        _current_tables[key] = path
+    current = spark.read.schema(SCHEMAS["text_lines"]).parquet(path)
+    return current if work_id is None else current.where(F.col("work_id") == work_id)
 
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines with ``linenumber`` and ``chapter`` in reading order per work."""
-    raw = read_table(spark, data_dir, "text_lines").withColumn(
-        "_head", is_chapter_heading("text").cast("long")
-    )
-    return number_lines(current_lines(raw))
+    return number_lines(lines(spark, data_dir))
 
 
 def tokens(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
