@@ -14,6 +14,7 @@ from textframe.operators.frequency import tf_idf, top_n_ties
 from textframe.operators.tokenize import bigram_words
 from textframe.operators.tokenize import tokenize_ngrams as ngram_rows
 from textframe.plans import inputs
+from textframe.session import materialize
 
 
 def ngram_counts(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
@@ -85,7 +86,11 @@ def bigram_graph(spark: SparkSession, data_dir: str, threshold: int = 20) -> Dat
 
 
 def graph_rows(edges: DataFrame, weight: str) -> DataFrame:
-    """Edges and vertices of a directed graph as one long table with a ``kind`` column."""
+    """Edges and vertices of a directed graph as one long table with a ``kind`` column.
+
+    The edge table feeds both parts, so it is materialized once.
+    """
+    edges = materialize(edges)
     edge_rows = edges.select(F.lit("edge").alias("kind"), "src", "dst", weight)
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
     vertex_rows = vertices.select(
