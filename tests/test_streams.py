@@ -109,3 +109,63 @@ def test_upsert_in_batches_equals_counts_over_current_lines(spark, tmp_path):
     want = current.select("work_id", F.explode(word_array("text")).alias("word")).groupBy("work_id", "word") \
         .agg(F.count("*").alias("n"))
     assert before == _rows(want, ["work_id", "word", "n"])
+
+
+def _feed_folder(spark, tmp_path, parts):
+    staged = _split_feed(spark, str(tmp_path / "staged"), parts)
+    source = tmp_path / "source"
+    source.mkdir()
+    for i, path in enumerate(staged):
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), source / f"p{i:02d}-{f}")
+    return str(source)
+
+
+def test_streams_over_many_micro_batches_equal_one_batch(spark, tmp_path):
+    source = _feed_folder(spark, tmp_path, 6)
+    many = {
+        "tags": streams.topic_tag_counts_stream(spark, DATA, output=str(tmp_path / "t"), checkpoint=str(tmp_path / "tc"),
+                                                source=source, max_files_per_trigger=1),
+        "daily": streams.feed_daily_sentiment_stream(spark, DATA, output=str(tmp_path / "d"),
+                                                     checkpoint=str(tmp_path / "dc"), source=source,
+                                                     max_files_per_trigger=1),
+        "hourly": streams.feed_hourly_word_counts(spark, DATA, output=str(tmp_path / "h"),
+                                                  checkpoint=str(tmp_path / "hc"), source=source,
+                                                  max_files_per_trigger=1),
+    }
+    one = {
+        "tags": streams.topic_tag_counts_stream(spark, DATA, output=str(tmp_path / "t1"), checkpoint=str(tmp_path / "tc1")),
+        "daily": streams.feed_daily_sentiment_stream(spark, DATA, output=str(tmp_path / "d1"),
+                                                     checkpoint=str(tmp_path / "dc1")),
+        "hourly": streams.feed_hourly_word_counts(spark, DATA, output=str(tmp_path / "h1"),
+                                                  checkpoint=str(tmp_path / "hc1")),
+    }
+    for key in many:
+        cols = many[key].columns
+        assert _rows(many[key], cols) == _rows(one[key], cols), key
+
+
+def test_aggregating_stream_resumes_without_double_counting(spark, tmp_path):
+    staged = _split_feed(spark, str(tmp_path / "staged"), 4)
+    source = tmp_path / "source"
+    source.mkdir()
+
+    def publish(i):
+        for f in os.listdir(staged[i]):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(staged[i], f), source / f"p{i}-{f}")
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    publish(0)
+    publish(1)
+    streams.feed_daily_sentiment_stream(spark, DATA, output=out, checkpoint=ckpt, source=str(source))
+    publish(2)
+    publish(3)
+    resumed = streams.feed_daily_sentiment_stream(spark, DATA, output=out, checkpoint=ckpt, source=str(source))
+    again = streams.feed_daily_sentiment_stream(spark, DATA, output=out, checkpoint=ckpt, source=str(source))
+    whole = streams.feed_daily_sentiment_stream(spark, DATA, output=str(tmp_path / "w"),
+                                                checkpoint=str(tmp_path / "wc"))
+    cols = whole.columns
+    assert _rows(resumed, cols) == _rows(whole, cols)
+    assert _rows(again, cols) == _rows(whole, cols)
