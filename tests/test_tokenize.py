@@ -51,3 +51,20 @@ def test_sentences(spark):
         "hello there.", "how are you?", "fine!", "mr.", "smith left...", "done."
     ]
     assert [r.sentence_no for r in rows] == [1, 2, 3, 4, 5, 6]
+
+
+def test_words_match_a_direct_regex(spark):
+    import random
+
+    import regex
+
+    random.seed(17)
+    alphabet = list("abcXYZ éüÅ_-'’.,0123 \t") + ["é", "ß", "’s", "--", "3.14"]
+    texts = ["".join(random.choice(alphabet) for _ in range(random.randint(0, 40))) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got: dict[int, list[str]] = {}
+    for r in tokenize_words(df).orderBy("id", "pos").collect():
+        got.setdefault(r.id, []).append(r.word)
+    pattern = regex.compile(r"[\p{L}\p{M}\p{N}_]+(?:['’][\p{L}\p{M}\p{N}_]+)*")
+    for i, t in enumerate(texts):
+        assert got.get(i, []) == pattern.findall(t.lower())
