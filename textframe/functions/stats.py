@@ -8,13 +8,19 @@ It runs once per tested group, after aggregation, never per token.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with its UDF, so Python workers need not have
+# the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     """Continued fraction for the incomplete beta function (modified Lentz)."""

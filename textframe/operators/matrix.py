@@ -9,6 +9,9 @@ one document's terms.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +56,11 @@ def from_sparse_rows(rows: DataFrame, doc: list[str], vocab: DataFrame,
     return cells.join(vocab, "term_id").select(*doc, "term", F.col("v").cast("long").alias(value))
 
 
+# Ship this module's code with its UDF, so Python workers need not have
+# the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.udf(returnType=VectorUDT())
 def _sparse_vector(size, indices, values):
     return SparseVector(size, indices, values)
