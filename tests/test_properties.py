@@ -52,3 +52,48 @@ def test_pair_counts_are_symmetric_and_exact(spark, sections):
         assert n == sum(1 for s in sections if a in s and b in s)
     expected_pairs = {(a, b) for s in sections for a in s for b in s if a != b}
     assert set(got) == expected_pairs
+
+
+PIECE_TEXT = st.lists(
+    st.sampled_from(["Chapter", "CHAPTER I", "CHAPTER x", "chapter 2", "word", " ", "Chapter 3.", "end"]),
+    max_size=5,
+).map(" ".join)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.one_of(st.none(), PIECE_TEXT), min_size=1, max_size=12),
+       block=st.integers(min_value=1, max_value=5))
+def test_pattern_pieces_match_splitting_the_joined_text(spark, texts, block):
+    import re
+
+    from textframe.operators.segments import split_at_pattern
+
+    rows = [(i + 1, 1, i + 1, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "line_id long, work_id long, line_no long, text string")
+    pattern = r"Chapter|CHAPTER [\dIVXLC]"
+    got = [r.piece for r in split_at_pattern(df, pattern, block_lines=block).orderBy("piece_index").collect()]
+    assert got == re.split(pattern, "\n".join(t or "" for t in texts))
+
+
+SENTENCE_TEXT = st.lists(
+    st.sampled_from(["Hello", "there.", "Why?", "Yes!", "  ", "\n", "e.g.", "end", "...", "A"]), max_size=8
+).map(" ".join)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(bodies=st.lists(st.one_of(st.none(), SENTENCE_TEXT), min_size=1, max_size=6))
+def test_sentences_match_a_direct_split(spark, bodies):
+    import re
+
+    from textframe.operators.tokenize import tokenize_sentences
+
+    df = spark.createDataFrame(list(enumerate(bodies)), "article_id long, body string")
+    got = {}
+    for r in tokenize_sentences(df, text="body").orderBy("article_id", "sentence_no").collect():
+        got.setdefault(r.article_id, []).append(r.sentence)
+    for i, body in enumerate(bodies):
+        if body is None:
+            assert i not in got
+            continue
+        pieces = [re.sub(r"^\s+|\s+$", "", p).lower() for p in re.split(r"(?<=[.!?])\s+", body)]
+        assert got.get(i, []) == [p for p in pieces if p]
