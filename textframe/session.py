@@ -9,8 +9,9 @@ shared checkpoint directory, read from the session's
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 _local_root: str | None = None
@@ -73,14 +74,25 @@ def builder(app: str = "textframe", master: str | None = None) -> SparkSession.B
     return b
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint directory and read it back.
+class SavedTable:
+    """``df`` written once as Parquet in the shared checkpoint directory.
 
-    Used where one intermediate feeds several branches of a plan (counts
-    that give totals, document frequencies and the document count): the
-    upstream scan, de-duplication shuffle and tokenization then run once
-    instead of once per branch, and the lineage is cut, so a lost
-    executor re-reads the checkpoint rather than recomputing from text.
+    ``rows`` reads it back: with column pruning, with known sizes and with
+    its lineage cut, so a lost executor re-reads files instead of computing
+    again. ``drop`` deletes the files once nothing needs them.
     """
-    ensure_rdd_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+    def __init__(self, df: DataFrame):
+        self._spark = df.sparkSession
+        self._path = work_path(self._spark, f"tables/{uuid.uuid4().hex}")
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once and read it back, for an intermediate that feeds several branches of a plan."""
+    return SavedTable(df).rows
