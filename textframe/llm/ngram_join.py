@@ -215,6 +215,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for table in (sets, prefixes, followed, groups):
         table.drop()
     roots = classes.rows.join(linked, "node", "left").select("k1", "k2", F.coalesce("component", "node").alias("root"))
-    rows = signatures.rows.select("id", "n", "k1", "k2").join(roots, ["k1", "k2"], "left")
-    least = rows.where("root is not null").groupBy("root").agg(F.min("id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
+    # Texts without a partner get negative keys of their own, so that the next join doesn't send them to one task.
+    alone = -1 - F.pmod("k1", F.lit(2**62))
+    rows = signatures.rows.select("id", "n", "k1", "k2").join(roots, ["k1", "k2"], "left").withColumn("root", F.coalesce("root", alone))
+    least = rows.where("root >= 0").groupBy("root").agg(F.min("id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
     return rows.join(least, "root", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
