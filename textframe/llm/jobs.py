@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textframe.llm.decontamination import match_benchmark
+from textframe.llm.embedding_join import near_vectors
+from textframe.llm.language_model import score_texts
 from textframe.llm.ngram_join import near_duplicates
 from textframe.llm.packing import pack_sequences
+from textframe.llm.quality import keep_fluent, perplexity, trusted_sample
 from textframe.llm.secrets import RULES, scan_versions, span_list
+from textframe.llm.sharding import shard_by_bytes
 from textframe.llm.token_counts import count_tokens
 from textframe.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
-from textframe.session import work_path
+from textframe.session import materialize, work_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +69,27 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, fit_toxicity(labelled_sample(docs, table(spark, data_dir, "labels"))))
     return scored.select("doc_id", fold(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of near-equal bytes."""
+    return shard_by_bytes(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9 or more."""
+    return near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model of the documents outside the held-out fold."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_texts(docs, docs.where(~fold(1)))
+    return scored.select("doc_id", fold(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under trusted text and whether its language's threshold keeps it."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    scored = perplexity(docs, trusted_sample(docs, table(spark, data_dir, "labels")))
+    return keep_fluent(materialize(scored.select("doc_id", "lang", "perplexity")))
