@@ -1,7 +1,7 @@
 """Statistical helpers: Student t tail probability for correlation tests.
 
 Spark has no t distribution, so the two-sided p-value is computed by a
-vectorized pandas UDF from the regularized incomplete beta function.
+vectorized pandas UDF that integrates the density.
 It runs once per tested group, after aggregation, never per token.
 """
 
@@ -22,63 +22,38 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction for the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_incomplete_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b) for 0 <= x <= 1 and a, b > 0."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-        + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
+
+
+def t_tails(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """Two-sided tail probabilities of Student's t; NaN where undefined.
+
+    With ``T = sqrt(df) * tan(angle)`` the density is a power of the cosine,
+    so the tail is a smooth integral over a finite range, taken here by
+    Gauss-Legendre quadrature for all rows at once.
+    """
+    t, df = np.abs(np.asarray(t, float)), np.asarray(df, float)
+    valid = np.isfinite(t) & (df > 0)
+    t, df = np.where(valid, t, 0.0), np.where(valid, df, 1.0)
+    start, power = np.arctan2(t, np.sqrt(df)), df - 1
+    # Beyond this width the density has fallen below e**-45 of its value at the start.
+    slope = t / np.sqrt(df)
+    width = np.minimum(np.pi / 2 - start, np.sqrt(slope**2 + 90 / np.maximum(power, 1e-9)) - slope)
+    cosine = np.cos(start[:, None] + width[:, None] * (_NODES + 1) / 2)
+    tail = (cosine ** power[:, None]) @ _WEIGHTS * width / 2
+    whole = np.array([math.exp(math.lgamma(d / 2) - math.lgamma((d + 1) / 2)) for d in df]) * math.sqrt(math.pi) / 2
+    return np.where(valid, np.minimum(tail / whole, 1.0), np.nan)
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:
     """Two-sided tail probability of Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or not np.isfinite(t) or df <= 0:
-        return None
-    return regularized_incomplete_beta(df / (df + t * t), df / 2.0, 0.5)
+    p = math.nan if t is None or df is None else float(t_tails([t], [df])[0])
+    return None if math.isnan(p) else p
 
 
 @F.pandas_udf(T.DoubleType())
 def _t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
-    out = [
-        None if (pd.isna(tv) or pd.isna(dv)) else t_two_sided_p(float(tv), float(dv))
-        for tv, dv in zip(t, df)
-    ]
-    return pd.Series(out, dtype="float64")
+    return pd.Series(t_tails(t.to_numpy(float, na_value=np.nan), df.to_numpy(float, na_value=np.nan)))
 
 
 def t_p_value(t: Column, df: Column) -> Column:
@@ -103,7 +78,7 @@ def pearson_test(n: Column, sxx: Column, syy: Column, sxy: Column) -> dict[str,
         "r": r,
         "t": t,
         "df": df,
-        "p_value": t_p_value(t, df),
+        "p_value": F.when(t.isNotNull(), t_p_value(t, df)),
         "conf_low": F.when(ok_ci, F.tanh(F.atanh(r) - half)),
         "conf_high": F.when(ok_ci, F.tanh(F.atanh(r) + half)),
     }

@@ -128,12 +128,13 @@ def compare_frequencies(spark: SparkSession, data_dir: str,
 
 
 def frequency_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of each language's word shares with the baseline's, with tests."""
-    pairs = compare_frequencies(spark, data_dir).where(
-        F.col("proportion").isNotNull() & F.col("baseline").isNotNull()
-    )
-    sums = pairs.groupBy("language").agg(
-        F.count("*").alias("n"),
+    """Pearson correlation of each language's word shares with the baseline's, with tests.
+
+    Words count where both shares exist; a language that has none has
+    ``n`` 0 and null statistics.
+    """
+    sums = compare_frequencies(spark, data_dir).groupBy("language").agg(
+        F.count_if(F.col("proportion").isNotNull() & F.col("baseline").isNotNull()).alias("n"),
         F.regr_sxx("baseline", "proportion").alias("sxx"),
         F.regr_syy("baseline", "proportion").alias("syy"),
         F.regr_sxy("baseline", "proportion").alias("sxy"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,21 @@ from textframe.sources.articles import earliest_deliveries
 from textframe.sources.lexicons import stop_word_set
 from textframe.sources.lines import current_lines
 from textframe.session import work_path
-from textframe.sources.tables import SCHEMAS, read_table
+from textframe.sources.tables import SCHEMAS, read_table, table_path
 
 
-_current_tables: dict[tuple[str, str], str] = {}
+_current_tables: dict[tuple[str, str, str], str] = {}
+
+
+def _delivered(spark: SparkSession, path: str) -> str:
+    """A fingerprint of the input's files: names, sizes and modification times."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def lines(spark: SparkSession, data_dir: str, work_id: int | None = None) -> DataFrame:
@@ -24,23 +36,24 @@ def lines(spark: SparkSession, data_dir: str, work_id: int | None = None) -> Dat
 
     De-duplicating deliveries shuffles all the text once. The result is
     written as a Parquet table in the shared checkpoint directory the
-    first time an application needs it for ``data_dir``; later jobs of the
-    same application read that table, with column pruning and filter
-    pushdown, instead of shuffling the text again.
+    first time an application needs it for the files now in ``data_dir``;
+    later jobs read that table until files are added or changed. It is
+    ordered by work and line, so a filter on one work skips most of it.
 
     A revision corrects a line's text only, so a line never changes work:
     before the table exists, a single-work request filters the raw
     deliveries, where the filter reaches the Parquet scan, and
     de-duplicates only that work.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, _delivered(spark, table_path(data_dir, "text_lines")))
     path = _current_tables.get(key)
     if path is None and work_id is not None:
         raw = read_table(spark, data_dir, "text_lines").where(F.col("work_id") == work_id)
         return current_lines(raw)
     if path is None:
         path = work_path(spark, f"current_lines/{uuid.uuid4().hex}")
-        current_lines(read_table(spark, data_dir, "text_lines")).write.mode("errorifexists").parquet(path)
+        ordered = current_lines(read_table(spark, data_dir, "text_lines")).repartitionByRange("work_id", "line_no")
+        ordered.sortWithinPartitions("work_id", "line_no").write.parquet(path)
         _current_tables[key] = path
     current = spark.read.schema(SCHEMAS["text_lines"]).parquet(path)
     return current if work_id is None else current.where(F.col("work_id") == work_id)

@@ -153,7 +153,8 @@ def local_quadratic(points: DataFrame, group: str, x: str, y: str, span: float =
     (m points in the group; distance ties go to the earlier x) are
     weighted by ``(1 - (d / D)^3)^3`` with D their largest distance, and
     ``y = a + b (x - x0) + c (x - x0)^2`` is fitted by weighted least
-    squares; the fitted value is ``a``. A group is one series (a term's
+    squares; the fitted value is ``a``, or ``y`` itself where fewer than
+    three points have weight. A group is one series (a term's
     years), so pairing points inside it is bounded by the series length.
     """
     from pyspark.sql import Window
@@ -172,6 +173,7 @@ def local_quadratic(points: DataFrame, group: str, x: str, y: str, span: float =
     u = F.col("_u")
     w = weight
     sums = with_d.groupBy(group, "_x0", "_y0").agg(
+        F.count_if(w > 0).alias("_points"),
         *[F.sum(w * F.pow(u, k)).alias(f"s{k}") for k in range(5)],
         *[F.sum(w * F.pow(u, k) * F.col("_y")).alias(f"t{k}") for k in range(3)],
     )
@@ -181,7 +183,7 @@ def local_quadratic(points: DataFrame, group: str, x: str, y: str, span: float =
     det_a = t[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (t[1] * s[4] - t[2] * s[3]) + s[2] * (t[1] * s[3] - t[2] * s[2])
     return sums.select(
         group, F.col("_x0").alias(x), F.col("_y0").alias(y),
-        F.when(det != 0, det_a / det).alias("fitted"),
+        F.when(F.col("_points") < 3, F.col("_y0")).otherwise(F.try_divide(det_a, det)).alias("fitted"),
     )
 
 
