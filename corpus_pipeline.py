@@ -8,6 +8,7 @@ rows and repeated ids pass through like others; an empty table stays empty.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from textframe.llm.secrets import redacted, scan_versions
 from textframe.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from textframe.session import materialize
 
+ROW = "row of the file"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.5, by a model fitted on the labelled ones."""
@@ -26,14 +29,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return score_toxicity(docs, model).where("score < 0.5").drop("score")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, ``ROW``, that stays the same in every scan.
+
+    It comes from the row's file and place there. Rows that don't come from files are written first.
+    """
+    try:
+        return docs.withColumn(ROW, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return numbered(materialize(docs))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates, and all texts without words."""
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    groups = near_duplicates(numbered.select("row", "text"), id_col="row")
-    extra = materialize(groups.where("row <> component_id").select("row"))
+    """The document with the least id of each group of near-duplicates, and all texts without words."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(ROW, "text"), id_col=ROW).join(rows.select(ROW, "doc_id"), ROW)
+    groups = materialize(groups.select(ROW, "component_id", F.struct(F.col("doc_id").isNull(), "doc_id", ROW).alias("place")))
+    first = groups.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    extra = materialize(groups.join(first, "component_id").where("place <> first").select(ROW))
     if extra.count() <= BROADCAST_ROWS:
         extra = F.broadcast(extra)
-    return numbered.join(extra, "row", "left_anti").drop("row")
+    return rows.join(extra, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

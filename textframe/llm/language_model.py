@@ -120,15 +120,15 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _pack(total, used)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", passes: int = 2) -> DataFrame:
-    """``docs`` without its text, with columns about each text's tokens.
+def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", passes: int = 2) -> DataFrame:
+    """The other columns of ``docs``, at least one, with columns about each text's tokens.
 
     Tokens are words (runs other than ASCII white space, A-Z as a-z) and one
     stop; a null or empty text is a stop alone. ``n_known`` counts tokens
     seen in ``training``, ``train_tokens`` all tokens there. ``base_score``
     sums log10 of smoothed word frequencies, ``score`` the model's log10
     probabilities. ``training`` has a column ``text_col``; if it is empty,
-    all words are unknown.
+    all words are unknown. Columns of ``docs`` with these names are replaced.
     """
     spark = docs.sparkSession
     texts = training.select(F.col(text_col).alias("text"))
@@ -172,15 +172,18 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
             owner = np.repeat(np.arange(len(rows) - 1), np.diff(rows))[~found]
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(rows))), pa.int32()), pa.array(words[~found].view(np.int64)))
             yield pa.record_batch(
-                [batch.column("row"), pa.array(np.diff(rows)), pa.array(sums(found.astype(np.int64))), pa.array(base), pa.array(model), lists],
-                ["row", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    scored = SavedTable(numbered.select("row", F.col(text_col).alias("text")).mapInArrow(score, "row long, n_tokens long, n_known long, base_score double, score double, rare array<long>")).rows
+                [batch.column("kept"), pa.array(np.diff(rows)), pa.array(sums(found.astype(np.int64))), pa.array(base), pa.array(model), lists],
+                ["kept", "n_tokens", "n_known", "base_score", "score", "rare"])
+
+    others = [c for c in docs.columns if c not in (text_col, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
+    source = docs.select(F.struct(*others).alias("kept"), F.col(text_col).alias("text"))
+    results = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "rare": "array<long>"}
+    schema = source.select("kept", *(F.lit(None).cast(kind).alias(name) for name, kind in results.items())).schema
+    # Rows are numbered as they are saved: numbers made anew for a second scan may differ once executors come or go.
+    scored = SavedTable(source.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())).rows
     rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary.select("word", "n"), "word", "left")
     more = rare.groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("log"), F.count("*").alias("words"))
     parts = scored.drop("rare").join(more, "row", "left")
     log, zero = F.coalesce("log", F.lit(0.0)), F.lit(0)
-    parts = parts.select("row", "n_tokens", (F.col("n_known") + F.coalesce("known", zero)).alias("n_known"), F.lit(int(tokens)).cast("long").alias("train_tokens"),
-                         (F.col("base_score") + log - F.coalesce("words", zero) * float(whole)).alias("base_score"), (F.col("score") + log).alias("score"))
-    return numbered.drop(text_col).join(parts, "row").drop("row")
+    return parts.select("kept.*", "n_tokens", (F.col("n_known") + F.coalesce("known", zero)).alias("n_known"), F.lit(int(tokens)).cast("long").alias("train_tokens"),
+                        (F.col("base_score") + log - F.coalesce("words", zero) * float(whole)).alias("base_score"), (F.col("score") + log).alias("score"))
