@@ -9,6 +9,7 @@ from textframe.functions.text import word_array
 from textframe.operators.frequency import count_terms, tf_idf, top_n_ties
 from textframe.operators.tokenize import tokenize_words
 from textframe.plans import inputs
+from textframe.session import materialize
 
 
 def article_distinctive_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -39,6 +40,29 @@ def articles_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rising_words(spark: SparkSession, data_dir: str, k: int = 10, least_share: float = 0.001) -> DataFrame:
+    """The ``k`` words of each month whose share of the feed grew most since the month before, ties kept.
+
+    Months are UTC. Shares are smoothed by one occurrence of every word; only
+    words with more than ``least_share`` of their month's words compete.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("published_at") / F.lit(86_400_000_000)).cast("int"))
+    texts = inputs.articles(spark, data_dir).where("published_at is not null").select(F.trunc(day, "month").alias("month"), F.concat_ws(" ", "heading", "body").alias("text"))
+    counts = materialize(
+        inputs.without_stop_words(tokenize_words(texts, keep=["month"]), inputs.stop_words(spark, data_dir))
+        .groupBy("month", "word").agg(F.count("*").alias("n"))
+    )
+    totals = counts.groupBy("month").agg(F.sum("n").alias("total"))
+    after = F.add_months("month", 1).alias("month")
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    frequent = counts.join(totals, "month").where(F.col("n") / F.col("total") > least_share)
+    both = frequent.join(totals.select(after, F.col("total").alias("total_before")), "month").join(
+        counts.select(after, "word", F.col("n").alias("previous")), ["month", "word"], "left").fillna(0, ["previous"])
+    ratio = ((F.col("n") + 1) / (F.col("total") + vocabulary)) / ((F.col("previous") + 1) / (F.col("total_before") + vocabulary))
+    rising = both.select("month", "word", "n", "previous", F.round(F.log2(ratio), 9).alias("log_ratio")).where("log_ratio > 0")
+    return top_n_ties(rising, ["month"], F.col("log_ratio").desc(), k)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 _ARTICLES = r"""
 firsts AS (SELECT * FROM articles QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY received_at) = 1),
@@ -67,3 +91,21 @@ sized AS (
 per_place AS (SELECT UNNEST(ps) AS place, article_id, published_at, words FROM sized)
 SELECT place, count(*) AS articles, CAST(sum(words) AS BIGINT) AS words, min(published_at) AS first_published
 FROM per_place WHERE place IS NOT NULL GROUP BY place"""
+
+RISING_WORDS_SQL = "WITH" + _ARTICLES + r""",
+words AS (
+    SELECT CAST(date_trunc('month', published_at) AS DATE) AS month,
+        UNNEST(regexp_extract_all(lower(concat_ws(' ', heading, body)), '[\p{L}\p{M}\p{N}_]+(?:[''’][\p{L}\p{M}\p{N}_]+)*')) AS word
+    FROM firsts WHERE published_at IS NOT NULL
+),
+counts AS (SELECT month, word, count(*) AS n FROM words WHERE word NOT IN (SELECT word FROM stops WHERE word IS NOT NULL) GROUP BY ALL),
+totals AS (SELECT month, sum(n) AS total FROM counts GROUP BY month),
+vocabulary AS (SELECT count(DISTINCT word) AS v FROM counts),
+ratios AS (
+    SELECT c.month, c.word, c.n, coalesce(p.n, 0) AS previous,
+        round(log2(((c.n + 1) / (t.total + v)) / ((coalesce(p.n, 0) + 1) / (b.total + v))), 9) AS log_ratio
+    FROM counts c JOIN totals t ON t.month = c.month JOIN totals b ON b.month = c.month - INTERVAL 1 MONTH CROSS JOIN vocabulary
+    LEFT JOIN counts p ON p.month = c.month - INTERVAL 1 MONTH AND p.word = c.word
+    WHERE c.n / t.total > 0.001
+)
+SELECT * FROM ratios WHERE log_ratio > 0 QUALIFY rank() OVER (PARTITION BY month ORDER BY log_ratio DESC) <= 10"""
