@@ -1,10 +1,11 @@
 """Text probabilities from a maximum-entropy model with word classes.
 
-``P(word | context) = P(class | context) * P(word | class)``. The class is
-predicted from the hashed previous word and the one before it (a skip
-feature), with a softmax over a few dozen classes; the word within its class
-comes from smoothed counts over all training texts. Classes group word
-endings that keep similar company.
+``P(word | context) = P(class | context) * P(word | class, context)``. Classes
+group word endings that keep similar company. Both factors are made of two-way
+choices: classes are halved by their counts down to single ones, each class down
+to single endings, and each ending down to single words. Every choice is a
+logistic regression on the same hashed features (the word before, the one
+before that, and both together) that starts from the counts on both sides, so probabilities add up to one without a sum over the vocabulary.
 """
 
 from __future__ import annotations
@@ -19,12 +20,18 @@ from pyspark.sql import functions as F
 from textframe.llm.hashing import U, hash_spans, mix, small_batches, text_bytes, word_spans
 from textframe.session import SavedTable
 
-ENDINGS, CLASSES, SLOTS = 1024, 32, 8192
+ENDINGS, CLASSES = 1024, 32
+#: Least number of weights for each distinct word, and the least and most bits of a slot's number: 2 ** 25 weights take 128 MB.
+PER_WORD, BITS = 8, (16, 25)
 #: The token after the last word of each text has a hash, an ending and a class of its own.
 STOP = U(0x5701)
-#: Counts of this many most frequent words go to every task; counts of others are joined.
+#: This many most frequent words go to every task. Others share a leaf with the words of their ending, where joined counts part them.
 FREQUENT = 1_000_000
-BATCH = 2048
+BATCH = 4096
+#: Size of a gradient step, and the sum of squared slopes to start from.
+RATE, FIRST = np.float32(0.05), np.float32(0.1)
+#: Weights are sent and added in blocks of this many.
+BLOCK = 1 << 16
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,16 +45,85 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _contexts(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Weight rows of each token's features: the word before it, and the word before that; 0 where a text begins."""
+    """Hashes of each token's features: the word before it, the word before that, and both together."""
     place = np.arange(len(words)) - np.repeat(rows[:-1], np.diff(rows))
-    slot = (mix(words + U(3)) % U(SLOTS - 1)).astype(np.int64) + 1
-    return np.stack([np.where(place >= k, np.roll(slot, k), 0) + (k - 1) * SLOTS for k in (1, 2)], axis=1)
+    one, two = (np.where(place >= k, np.roll(words, k), U(0)) for k in (1, 2))
+    return np.stack([mix(one + U(3)), mix(two + U(5)), mix(one * U(0x9E3779B97F4A7C15) + two)])
 
 
-def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = weights[features[:, 0]] + weights[features[:, 1]] + weights[-1]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+class Tree:
+    """Words as leaves of a tree of two-way choices, numbered from 1 by the place of their cut among the leaves."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, endings: np.ndarray, other: np.ndarray, classes: np.ndarray):
+        """``words`` are sorted; ``other`` has the weight of all further words of each ending."""
+        self.words, self.counts = words, counts
+        mass = np.concatenate([counts + 0.5, other])
+        ending = np.concatenate([endings, np.arange(len(other))])
+        order = np.lexsort((-mass, ending, classes[ending]))
+        mass, ending = mass[order], ending[order]
+        leaf = np.empty(len(order), np.int32)
+        leaf[order] = np.arange(len(order))
+        self.leaf, self.other, self.rest = leaf[: len(words)], leaf[len(words) :], np.log(other)
+        # A choice's number, or minus it on the side before the cut; 0 above the first choice.
+        self.above_leaf, self.above, self.odds = np.zeros(len(mass), np.int32), np.zeros(len(mass), np.int32), np.zeros(len(mass), np.float32)
+        total = np.concatenate([[0.0], np.cumsum(mass)])
+        starts, stops, above = np.array([0]), np.array([len(mass)]), np.array([0])
+        for group in (classes[ending], ending, np.arange(len(mass))):
+            cuts, whole = np.flatnonzero(np.diff(group)) + 1, []
+            while len(starts):
+                low, high = np.searchsorted(cuts, starts, "right"), np.searchsorted(cuts, stops)
+                parted = low < high
+                whole.append((starts[~parted], stops[~parted], above[~parted]))
+                starts, stops, above, low, high = (x[parted] for x in (starts, stops, above, low, high))
+                if not len(starts):
+                    break
+                half = (total[starts] + total[stops]) / 2
+                after = np.clip(np.searchsorted(total[cuts], half), low, high - 1)
+                before = np.maximum(after - 1, low)
+                cut = cuts[np.where(half - total[cuts[before]] < total[cuts[after]] - half, before, after)]
+                self.above[cut] = above
+                self.odds[cut] = np.log((total[stops] - total[cut]) / (total[cut] - total[starts]))
+                starts, stops, above = np.concatenate([starts, cut]), np.concatenate([cut, stops]), np.concatenate([-cut, cut])
+            starts, stops, above = (np.concatenate(x) for x in zip(*whole))
+        self.above_leaf[starts] = above
+
+    def find(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's leaf, whether it is the word's own, and the word's count there."""
+        if not len(self.words):
+            return self.other[endings], np.zeros(len(words), bool), np.zeros(len(words), np.int32)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        found = self.words[at] == words
+        return np.where(found, self.leaf[at], self.other[endings]), found, np.where(found, self.counts[at], 0)
+
+    def ways(self, leaves: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each ``BATCH`` of leaves, all choices on the way to them: (batch, index of the leaf there, choice, 1 after the cut or -1)."""
+        distinct, which = np.unique(leaves, return_inverse=True)
+        owner, now, owners, path = np.arange(len(distinct)), self.above_leaf[distinct], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        while len(owner := owner[now != 0]):
+            now = now[now != 0]
+            owners.append(owner), path.append(now)
+            now = self.above[np.abs(now)]
+        owners, path = np.concatenate(owners), np.concatenate(path)
+        path, size = path[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(distinct))
+        first = np.cumsum(size) - size
+        for k in range(0, len(leaves), BATCH):
+            own = which[k : k + BATCH]
+            n = size[own]
+            token = np.repeat(np.arange(len(own)), n)
+            step = path.take(np.arange(len(token)) + np.repeat(first[own] - np.cumsum(n) + n, n))
+            yield slice(k, k + BATCH), token, np.abs(step), np.sign(step).astype(np.float32)
+
+    def slots(self, contexts: np.ndarray, token: np.ndarray, choice: np.ndarray, most: int) -> list[np.ndarray]:
+        """For each feature, the place of every choice's weight among ``most``, a power of two."""
+        salt, shift = choice.astype(U) * U(0x9E3779B97F4A7C15), U(65 - most.bit_length())
+        return [((own.take(token) ^ salt) >> shift).view(np.int64) for own in contexts]
+
+    def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(leaves))
+        for part, token, choice, side in self.ways(leaves):
+            logit = self.odds.take(choice) + sum(weights.take(at) for at in self.slots(contexts[:, part], token, choice, len(weights)))
+            out[part] = -np.bincount(token, np.log1p(np.exp(np.minimum(-side * logit, 80))), len(out[part]))
+        return out
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,41 +159,47 @@ def _classes(pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.append(nearest, CLASSES - 1)
 
 
-def _train(classes: np.ndarray, start: np.ndarray):
-    """One pass of gradient steps over a task's texts; gives its weights times the use of each row."""
+def _train(tree, start):
+    """One pass of gradient steps over a task's texts; gives blocks of its weights and their squared slopes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, used = start.copy(), np.full(start.shape, 0.1, np.float32), np.zeros(len(start))
+        choices = tree.value
+        # A weight and the sum of its squared slopes are read and written together, as the parts of a complex number.
+        state = start.value + np.complex64(1j * FIRST)
         for batch in small_batches(batches, "text"):
             words, endings, rows = _tokens(batch.column("text"))
-            features, target = _contexts(words, rows), classes[endings]
-            features = np.column_stack([features, np.full(len(features), 2 * SLOTS)])
-            used += np.bincount(features.ravel(), minlength=len(used))
-            for k in range(0, len(target), BATCH):
-                f = features[k : k + BATCH]
-                slope = np.exp(_log_softmax(weights, f))
-                slope[np.arange(len(f)), target[k : k + BATCH]] -= 1
-                for column in (f[:, 0], f[:, 1], f[:, 2]):
-                    order = np.argsort(column, kind="stable")
-                    heads = np.flatnonzero(np.diff(column[order], prepend=-1))
-                    at, total = column[order][heads], np.add.reduceat(slope[order], heads, axis=0)
-                    squares[at] += total * total
-                    weights[at] -= 0.3 * total / np.sqrt(squares[at])
-        yield _pack(weights * used[:, None].astype(np.float32), used)
+            contexts, leaves = _contexts(words, rows), choices.find(words, endings)[0]
+            for part, token, choice, side in choices.ways(leaves):
+                slots = choices.slots(contexts[:, part], token, choice, len(state))
+                now = [state.take(at) for at in slots]
+                logit = choices.odds.take(choice) + sum(x.real for x in now)
+                slope = -side / (1 + np.exp(np.minimum(side * logit, 80)))
+                step = np.empty(len(slope), np.complex64)
+                step.imag = slope * slope
+                for at, x in zip(slots, now):
+                    step.real = -RATE * slope / np.sqrt(x.imag + step.imag)
+                    np.add.at(state, at, step)
+        for k in range(0, len(state), BLOCK):
+            block = state[k : k + BLOCK]
+            if (seen := block.imag - FIRST).any():
+                yield _pack(k // BLOCK, block.real, seen)
     return run
 
 
-def _pack(total: np.ndarray, used: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([total.astype(np.float32).tobytes()], pa.binary()), pa.array([used.tobytes()], pa.binary())], ["total", "used"])
+def _pack(block: int, weights: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+    """Weights in half precision and ``seen``, which only weighs them in the mean, as its power of two."""
+    return pa.record_batch([pa.array([block], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (weights.astype(np.float16), (seen.view(np.uint32) >> 23).astype(np.uint8)))], ["block", "weights", "seen"])
 
 
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum of any number of weight tables, holding two at a time."""
-    total, used = np.zeros((2 * SLOTS + 1, CLASSES), np.float64), np.zeros(2 * SLOTS + 1)
+def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's mean weights, by the squared slopes they were learned from."""
+    sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for a, b in zip(batch.column("total"), batch.column("used")):
-            total += np.frombuffer(a.as_buffer(), np.float32).reshape(total.shape)
-            used += np.frombuffer(b.as_buffer(), np.float64)
-    yield _pack(total, used)
+        for block, weights, seen in zip(*(c.to_pylist() for c in batch.columns)):
+            seen = (np.frombuffer(seen, np.uint8).astype(np.uint32) << 23).view(np.float32)
+            own = np.stack([np.frombuffer(weights, np.float16) * seen, seen])
+            sums[block] = sums[block] + own if block in sums else own
+    for block, (total, used) in sums.items():
+        yield pa.record_batch([pa.array([block], pa.int32()), pa.array([(total / np.maximum(used, 1e-9)).astype(np.float32).tobytes()], pa.binary())], ["block", "weights"])
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", passes: int = 2) -> DataFrame:
@@ -136,43 +218,45 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", pa
     pairs = counted.where("kind = 1").select("key", "n").toArrow()
     classes = _classes(pairs.column("key").to_numpy(), pairs.column("n").to_numpy())
 
-    weights = np.zeros((2 * SLOTS + 1, CLASSES), np.float32)
-    schema = "total binary, used binary"
-    for _ in range(passes):
-        parts = SavedTable(texts.mapInArrow(_train(classes, weights), schema))
-        some = max(1, int(parts.rows.count() ** 0.5))
-        one = parts.rows.repartition(some).mapInArrow(_add, schema).coalesce(1).mapInArrow(_add, schema).first()
-        parts.drop()
-        used = np.frombuffer(one.used, np.float64)
-        weights = (np.frombuffer(one.total, np.float32).reshape(weights.shape) / np.maximum(used, 1)[:, None]).astype(np.float32)
-
-    class_of = F.get(F.array(*map(F.lit, classes.tolist())), F.col("ending"))
     vocabulary = counted.where("kind = 0").select(F.col("key").alias("word"), "ending", "n")
-    sizes = {r[0]: (r[1], r[2]) for r in vocabulary.groupBy(class_of).agg(F.sum("n"), F.count("*")).collect()}
-    tokens, distinct = sum(n for n, _ in sizes.values()), sum(v for _, v in sizes.values())
+    sizes = np.zeros((2, ENDINGS + 1), np.int64)
+    for r in vocabulary.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+        sizes[:, r[0]] = r[1:]
+    tokens, distinct = sizes.sum(axis=1).tolist()
     whole = np.log10(tokens + 0.5 * (distinct + 1))
-    each = np.log10([sizes.get(k, (0, 0))[0] + 0.5 * (sizes.get(k, (0, 0))[1] + 1) for k in range(CLASSES)])
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toArrow()
+    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     order = np.argsort(frequent.column("word").to_numpy().view(U))
-    shared = spark.sparkContext.broadcast((frequent.column("word").to_numpy().view(U)[order], frequent.column("n").to_numpy()[order].astype(np.int32), weights))
+    words, endings, counts = (frequent.column(k).to_numpy()[order] for k in range(3))
+    others = sizes - [np.bincount(endings, counts, ENDINGS + 1), np.bincount(endings, minlength=ENDINGS + 1)]
+    send = spark.sparkContext.broadcast
+    tree = send(Tree(words.view(U), counts, endings, others[0] + 0.5 * (others[1] + 1), classes))
+
+    weights = np.zeros(1 << min(max((PER_WORD * distinct).bit_length(), BITS[0]), BITS[1]), np.float32)
+    for _ in range(passes):
+        start = send(weights)
+        parts = texts.mapInArrow(_train(tree, start), "block int, weights binary, seen binary")
+        means = parts.repartition(max(1, len(weights) // BLOCK // 8), "block").mapInArrow(_mean, "block int, weights binary").toArrow()
+        start.destroy()
+        weights = np.zeros(len(weights), np.float32)
+        for block, mean in zip(*means.columns):
+            weights[block.as_py() * BLOCK :][:BLOCK] = np.frombuffer(mean.as_buffer(), np.float32)
+    model = send(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, weights = shared.value
+        choices = tree.value
         for batch in small_batches(batches, "text"):
             words, endings, rows = _tokens(batch.column("text"))
-            target, features = classes[endings], _contexts(words, rows)
-            context = np.concatenate([_log_softmax(weights, features[k : k + 65536])[np.arange(min(65536, len(words) - k)), target[k : k + 65536]] for k in range(0, len(words), 65536)])
-            at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-            found = known[at] == words if len(known) else np.zeros(len(words), bool)
-            count = np.log10(np.where(found, counts[at] if len(known) else 0, 0) + 0.5)
+            leaves, found, counts = choices.find(words, endings)
+            count = np.log10(counts + 0.5)
             sums = lambda x: np.add.reduceat(x, rows[:-1])
             base = sums(np.where(found, count - whole, 0.0))
-            model = sums(context / np.log(10) + np.where(found, count, 0.0) - each[target])
+            context = choices.log_probabilities(model.value, _contexts(words, rows), leaves)
+            total = sums((context - np.where(found, 0.0, choices.rest[endings])) / np.log(10))
             # The other words wait for their counts.
             owner = np.repeat(np.arange(len(rows) - 1), np.diff(rows))[~found]
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(rows))), pa.int32()), pa.array(words[~found].view(np.int64)))
             yield pa.record_batch(
-                [batch.column("kept"), pa.array(np.diff(rows)), pa.array(sums(found.astype(np.int64))), pa.array(base), pa.array(model), lists],
+                [batch.column("kept"), pa.array(np.diff(rows)), pa.array(sums(found.astype(np.int64))), pa.array(base), pa.array(total), lists],
                 ["kept", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     others = [c for c in docs.columns if c not in (text_col, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
