@@ -24,9 +24,9 @@ ROW = "row of the file"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that score below 0.5, by a model fitted on the labelled ones."""
+    """Documents that don't score above 0.5, by a model fitted on the labelled ones; all of them if none is labelled."""
     model = fit_toxicity(labelled_sample(docs, table(spark, data_dir, "labels")))
-    return score_toxicity(docs, model).where("score < 0.5").drop("score")
+    return score_toxicity(docs, model).where("score <= 0.5").drop("score")
 
 
 def numbered(docs: DataFrame) -> DataFrame:

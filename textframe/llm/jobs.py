@@ -68,7 +68,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, by a model fitted on labelled documents outside the held-out fold."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, fit_toxicity(labelled_sample(docs, table(spark, data_dir, "labels"))))
-    return scored.select("doc_id", fold(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", fold(0).alias("held_out"), "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
