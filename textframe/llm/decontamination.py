@@ -5,7 +5,8 @@ query. Terms are runs of three words, which unrelated passages rarely share.
 A passage is skipped when the largest impacts of its terms can't reach the
 threshold, over the whole index first and then over each block of entries
 (block-max WAND); the rest are scored and their items verified by the share
-of five-word runs that the text repeats.
+of five-word runs that the text repeats. Items of fewer words are looked up whole,
+among the text's runs of as many words.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from textframe.llm.hashing import distinct_by_row, shingles, small_batches, word
 #: Words of an index entry; passages are twice as long and overlap by half, so some passage holds any entry whole.
 ENTRY = 64
 BLOCK = 64
+#: Words of the runs that verify an item.
+PROOF = 5
 #: Words of the items in one broadcast index. More items make more indexes.
 INDEX_WORDS = 2_000_000
 MATCHES = "array<struct<item_id:bigint,score:double,overlap:double>>"
@@ -50,7 +53,14 @@ class Index:
         self.impact = impact / np.bincount(self.entry, impact, len(parts))[self.entry] if len(parts) else impact
         self.first = np.searchsorted(where, np.arange(len(self.terms) + 1))
         self.largest = np.maximum.reduceat(self.impact, self.first[:-1]) if len(self.terms) else np.zeros(0)
-        self.proof, self.proof_rows = distinct_by_row(*shingles(words, rows, 5))
+        self.proof, self.proof_rows = distinct_by_row(*shingles(words, rows, PROOF))
+        #: For each number of words below PROOF, the items of that length by their hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        self.is_short = np.diff(rows) < PROOF
+        for item in np.flatnonzero(self.is_short & (np.diff(rows) > 0)).tolist():
+            n = int(rows[item + 1] - rows[item])
+            run = int(shingles(words[rows[item] : rows[item + 1]], np.array([0, n]), n)[0][0])
+            self.short.setdefault(n, {}).setdefault(run, []).append(item)
 
     def lookup(self, grams: np.ndarray) -> np.ndarray:
         """Each run's term number, or -1."""
@@ -76,8 +86,8 @@ class Index:
         found: dict[int, float] = {}
         entries, inverse = np.unique(self.entry[places], return_inverse=True)
         for entry, score in zip(entries.tolist(), np.bincount(inverse, self.impact[places]).tolist()):
-            if score >= threshold:
-                item = int(self.item_of[entry])
+            item = int(self.item_of[entry])
+            if score >= threshold and not self.is_short[item]:
                 found[item] = max(score, found.get(item, 0.0))
         return found
 
@@ -102,11 +112,16 @@ def _matches(index: Index, texts: pa.Array, threshold: float, overlap: float) ->
             for item, score in index.search(np.unique(term[a:z][(step == k) | (step == k + 1)]), threshold).items():
                 found[item] = max(score, found.get(item, 0.0))
         if found:
-            runs, _ = shingles(words[rows[row] : rows[row + 1]], np.array([0, rows[row + 1] - rows[row]]), 5)
+            runs, _ = shingles(words[rows[row] : rows[row + 1]], np.array([0, rows[row + 1] - rows[row]]), PROOF)
             for item, score in sorted(found.items()):
                 share = index.overlap(item, runs)
                 if share >= overlap:
                     out[row].append({"item_id": int(index.items[item]), "score": score, "overlap": share})
+    for n, items in index.short.items():
+        runs, at = shingles(words, rows, n)
+        hits = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+        for row, run in sorted(set(zip((np.searchsorted(at, hits, side="right") - 1).tolist(), runs[hits].tolist()))):
+            out[row] = sorted(out[row] + [{"item_id": int(index.items[k]), "score": 1.0, "overlap": 1.0} for k in items[run]], key=lambda m: m["item_id"])
     return out
 
 
@@ -115,7 +130,8 @@ def match_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text", t
 
     A match has the item's BM25 score as a share of the score the item gives
     itself, at least ``threshold``, and the share of its five-word runs in
-    the text, at least ``overlap``. Items that are null, empty or without an
+    the text, at least ``overlap``. An item of one to four words matches every
+    text that holds it whole, with 1 for both. Items that are null, empty or without an
     id match nothing, and neither do null and empty texts. Repeated items
     are listed once for each time. A column named ``matches`` is replaced.
     """
