@@ -4,8 +4,10 @@
 group word endings that keep similar company. Both factors are made of two-way
 choices: classes are halved by their counts down to single ones, each class down
 to single endings, and each ending down to single words. Every choice is a
-logistic regression on the same hashed features (the word before, the one
-before that, and both together) that starts from the counts on both sides, so probabilities add up to one without a sum over the vocabulary.
+logistic regression on the same hashed features (the word before, and the one
+before that) that starts from the counts on both sides, so probabilities add up
+to one without a sum over the vocabulary. Choices between rare words keep the
+odds of their counts: too little is seen of them to learn from.
 """
 
 from __future__ import annotations
@@ -28,10 +30,16 @@ STOP = U(0x5701)
 #: This many most frequent words go to every task. Others share a leaf with the words of their ending, where joined counts part them.
 FREQUENT = 1_000_000
 BATCH = 4096
+#: Bytes of text that a task looks at together.
+BYTES = 4 << 20
 #: Size of a gradient step, and the sum of squared slopes to start from.
-RATE, FIRST = np.float32(0.05), np.float32(0.1)
+RATE, FIRST = np.float32(0.1), np.float32(0.1)
 #: Weights are sent and added in blocks of this many.
 BLOCK = 1 << 16
+#: Choices between groups of words with less than this share of all tokens don't look at the context.
+LEAST = 1 / 2048
+#: Each task trains on at least this share of a token for every weight, so that sending weights costs less than reading texts.
+TOKENS_PER_WEIGHT = 0.25
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,10 +53,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _contexts(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Hashes of each token's features: the word before it, the word before that, and both together."""
+    """Hashes of each token's features: the word before it, and the word before that."""
     place = np.arange(len(words)) - np.repeat(rows[:-1], np.diff(rows))
     one, two = (np.where(place >= k, np.roll(words, k), U(0)) for k in (1, 2))
-    return np.stack([mix(one + U(3)), mix(two + U(5)), mix(one * U(0x9E3779B97F4A7C15) + two)])
+    return np.stack([mix(one + U(3)), mix(two + U(5))])
 
 
 class Tree:
@@ -66,7 +74,7 @@ class Tree:
         self.leaf, self.other, self.rest = leaf[: len(words)], leaf[len(words) :], np.log(other)
         # A choice's number, or minus it on the side before the cut; 0 above the first choice.
         self.above_leaf, self.above, self.odds = np.zeros(len(mass), np.int32), np.zeros(len(mass), np.int32), np.zeros(len(mass), np.float32)
-        total = np.concatenate([[0.0], np.cumsum(mass)])
+        size, total = np.zeros(len(mass)), np.concatenate([[0.0], np.cumsum(mass)])
         starts, stops, above = np.array([0]), np.array([len(mass)]), np.array([0])
         for group in (classes[ending], ending, np.arange(len(mass))):
             cuts, whole = np.flatnonzero(np.diff(group)) + 1, []
@@ -81,11 +89,17 @@ class Tree:
                 after = np.clip(np.searchsorted(total[cuts], half), low, high - 1)
                 before = np.maximum(after - 1, low)
                 cut = cuts[np.where(half - total[cuts[before]] < total[cuts[after]] - half, before, after)]
-                self.above[cut] = above
+                self.above[cut], size[cut] = above, total[stops] - total[starts]
                 self.odds[cut] = np.log((total[stops] - total[cut]) / (total[cut] - total[starts]))
                 starts, stops, above = np.concatenate([starts, cut]), np.concatenate([cut, stops]), np.concatenate([-cut, cut])
             starts, stops, above = (np.concatenate(x) for x in zip(*whole))
         self.above_leaf[starts] = above
+        # Climb over the small choices, whose odds don't depend on the context.
+        self.log = np.zeros(len(mass))
+        while len(small := np.flatnonzero((self.above_leaf != 0) & (size[np.abs(self.above_leaf)] < LEAST * total[-1]))):
+            above = self.above_leaf[small]
+            self.log[small] -= np.log1p(np.exp(-np.sign(above) * self.odds[np.abs(above)].astype(float)))
+            self.above_leaf[small] = self.above[np.abs(above)]
 
     def find(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's leaf, whether it is the word's own, and the word's count there."""
@@ -119,10 +133,10 @@ class Tree:
         return [((own.take(token) ^ salt) >> shift).view(np.int64) for own in contexts]
 
     def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(leaves))
+        out = self.log[leaves]
         for part, token, choice, side in self.ways(leaves):
             logit = self.odds.take(choice) + sum(weights.take(at) for at in self.slots(contexts[:, part], token, choice, len(weights)))
-            out[part] = -np.bincount(token, np.log1p(np.exp(np.minimum(-side * logit, 80))), len(out[part]))
+            out[part] -= np.bincount(token, np.log1p(np.exp(np.minimum(-side * logit, 80))), len(out[part]))
         return out
 
 
@@ -164,8 +178,8 @@ def _train(tree, start):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         choices = tree.value
         # A weight and the sum of its squared slopes are read and written together, as the parts of a complex number.
-        state = start.value + np.complex64(1j * FIRST)
-        for batch in small_batches(batches, "text"):
+        state = start.value.astype(np.complex64) + np.complex64(1j * FIRST)
+        for batch in small_batches(batches, "text", BYTES):
             words, endings, rows = _tokens(batch.column("text"))
             contexts, leaves = _contexts(words, rows), choices.find(words, endings)[0]
             for part, token, choice, side in choices.ways(leaves):
@@ -186,20 +200,27 @@ def _train(tree, start):
 
 
 def _pack(block: int, weights: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
-    """Weights in half precision and ``seen``, which only weighs them in the mean, as its power of two."""
-    return pa.record_batch([pa.array([block], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (weights.astype(np.float16), (seen.view(np.uint32) >> 23).astype(np.uint8)))], ["block", "weights", "seen"])
+    """Weights as one byte each and ``seen``, which only weighs them in the mean, as its power of two; both compressed."""
+    scale = float(np.abs(weights).max()) / 127 or 1.0
+    parts = np.rint(weights / scale).astype(np.int8), (seen.view(np.uint32) >> 23).astype(np.uint8)
+    packed = (pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True)], pa.binary()) for x in parts)
+    return pa.record_batch([pa.array([block], pa.int32()), pa.array([scale]), *packed], ["block", "scale", "weights", "seen"])
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, BLOCK, "zstd", asbytes=True), kind)
 
 
 def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's mean weights, by the squared slopes they were learned from."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block, weights, seen in zip(*(c.to_pylist() for c in batch.columns)):
-            seen = (np.frombuffer(seen, np.uint8).astype(np.uint32) << 23).view(np.float32)
-            own = np.stack([np.frombuffer(weights, np.float16) * seen, seen])
+        for block, scale, weights, seen in zip(*(c.to_pylist() for c in batch.columns)):
+            seen = (_unpack(seen, np.uint8).astype(np.uint32) << 23).view(np.float32)
+            own = np.stack([_unpack(weights, np.int8) * np.float32(scale) * seen, seen])
             sums[block] = sums[block] + own if block in sums else own
     for block, (total, used) in sums.items():
-        yield pa.record_batch([pa.array([block], pa.int32()), pa.array([(total / np.maximum(used, 1e-9)).astype(np.float32).tobytes()], pa.binary())], ["block", "weights"])
+        yield pa.record_batch([pa.array([block], pa.int32()), pa.array([(total / np.maximum(used, 1e-9)).astype(np.float16).tobytes()], pa.binary())], ["block", "weights"])
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", passes: int = 2) -> DataFrame:
@@ -231,26 +252,27 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", pa
     send = spark.sparkContext.broadcast
     tree = send(Tree(words.view(U), counts, endings, others[0] + 0.5 * (others[1] + 1), classes))
 
-    weights = np.zeros(1 << min(max((PER_WORD * distinct).bit_length(), BITS[0]), BITS[1]), np.float32)
+    weights = np.zeros(1 << min(max((PER_WORD * distinct).bit_length(), BITS[0]), BITS[1]), np.float16)
+    fewer = texts.coalesce(max(1, int(tokens / (TOKENS_PER_WEIGHT * len(weights)))))
     for _ in range(passes):
         start = send(weights)
-        parts = texts.mapInArrow(_train(tree, start), "block int, weights binary, seen binary")
+        parts = fewer.mapInArrow(_train(tree, start), "block int, scale double, weights binary, seen binary")
         means = parts.repartition(max(1, len(weights) // BLOCK // 8), "block").mapInArrow(_mean, "block int, weights binary").toArrow()
         start.destroy()
-        weights = np.zeros(len(weights), np.float32)
+        weights = np.zeros(len(weights), np.float16)
         for block, mean in zip(*means.columns):
-            weights[block.as_py() * BLOCK :][:BLOCK] = np.frombuffer(mean.as_buffer(), np.float32)
+            weights[block.as_py() * BLOCK :][:BLOCK] = np.frombuffer(mean.as_buffer(), np.float16)
     model = send(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        choices = tree.value
-        for batch in small_batches(batches, "text"):
+        choices, weights = tree.value, model.value.astype(np.float32)
+        for batch in small_batches(batches, "text", BYTES):
             words, endings, rows = _tokens(batch.column("text"))
             leaves, found, counts = choices.find(words, endings)
             count = np.log10(counts + 0.5)
             sums = lambda x: np.add.reduceat(x, rows[:-1])
             base = sums(np.where(found, count - whole, 0.0))
-            context = choices.log_probabilities(model.value, _contexts(words, rows), leaves)
+            context = choices.log_probabilities(weights, _contexts(words, rows), leaves)
             total = sums((context - np.where(found, 0.0, choices.rest[endings])) / np.log(10))
             # The other words wait for their counts.
             owner = np.repeat(np.arange(len(rows) - 1), np.diff(rows))[~found]
