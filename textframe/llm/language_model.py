@@ -29,11 +29,11 @@ PER_WORD, BITS = 8, (16, 25)
 STOP = U(0x5701)
 #: This many most frequent words go to every task. Others share a leaf with the words of their ending, where joined counts part them.
 FREQUENT = 1_000_000
-BATCH = 4096
+BATCH = 1024
 #: Bytes of text that a task looks at together.
 BYTES = 4 << 20
 #: Size of a gradient step, and the sum of squared slopes to start from.
-RATE, FIRST = np.float32(0.1), np.float32(0.1)
+RATE, FIRST = np.float32(0.2), np.float32(0.1)
 #: Weights are sent and added in blocks of this many.
 BLOCK = 1 << 16
 #: Choices between groups of words with less than this share of all tokens don't look at the context.
@@ -177,25 +177,26 @@ def _train(tree, start):
     """One pass of gradient steps over a task's texts; gives blocks of its weights and their squared slopes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         choices = tree.value
-        # A weight and the sum of its squared slopes are read and written together, as the parts of a complex number.
-        state = start.value.astype(np.complex64) + np.complex64(1j * FIRST)
+        # A weight and the sum of its squared slopes lie side by side in memory, since they are used together.
+        state = np.full((len(start.value), 2), FIRST)
+        state[:, 0] = start.value
+        weights, squares = state.T
         for batch in small_batches(batches, "text", BYTES):
             words, endings, rows = _tokens(batch.column("text"))
             contexts, leaves = _contexts(words, rows), choices.find(words, endings)[0]
             for part, token, choice, side in choices.ways(leaves):
                 slots = choices.slots(contexts[:, part], token, choice, len(state))
-                now = [state.take(at) for at in slots]
-                logit = choices.odds.take(choice) + sum(x.real for x in now)
+                logit = choices.odds.take(choice) + sum(weights[at] for at in slots)
                 slope = -side / (1 + np.exp(np.minimum(side * logit, 80)))
-                step = np.empty(len(slope), np.complex64)
-                step.imag = slope * slope
-                for at, x in zip(slots, now):
-                    step.real = -RATE * slope / np.sqrt(x.imag + step.imag)
-                    np.add.at(state, at, step)
+                # All of the batch's slopes count before any step, so that a common context doesn't overshoot.
+                for at in slots:
+                    np.add.at(squares, at, slope * slope)
+                for at in slots:
+                    np.add.at(weights, at, -RATE * slope / np.sqrt(squares[at]))
         for k in range(0, len(state), BLOCK):
             block = state[k : k + BLOCK]
-            if (seen := block.imag - FIRST).any():
-                yield _pack(k // BLOCK, block.real, seen)
+            if (seen := block[:, 1] - FIRST).any():
+                yield _pack(k // BLOCK, block[:, 0], seen)
     return run
 
 
@@ -223,7 +224,7 @@ def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([block], pa.int32()), pa.array([(total / np.maximum(used, 1e-9)).astype(np.float16).tobytes()], pa.binary())], ["block", "weights"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", passes: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", passes: int = 1) -> DataFrame:
     """The other columns of ``docs``, at least one, with columns about each text's tokens.
 
     Tokens are words (runs other than ASCII white space, A-Z as a-z) and one
