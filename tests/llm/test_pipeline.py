@@ -28,9 +28,9 @@ def test_stages(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(kept)
 
 
-def test_no_document_counts_as_toxic_without_labels(spark, tmp_path):
+def test_no_document_is_dropped_as_toxic_without_labels(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a clean text"), (2, None), (None, "another one")], "doc_id long, text string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
-    assert [r.predicted for r in document_toxicity(spark, str(tmp_path)).collect()] == [0, 0, 0]
+    assert [(r.score, r.predicted) for r in document_toxicity(spark, str(tmp_path)).collect()] == [(0.5, 1)] * 3

@@ -7,6 +7,7 @@ the model is a short list of weights that every task can hold.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textframe.llm.hashing import PUNCTUATION, U, distinct_by_row, hash_spans, mix, small_batches, text_bytes, word_spans
+from textframe.llm.hashing import PUNCTUATION, U, hash_spans, mix, small_batches, text_bytes, word_spans
 
 BITS = 20
 STEMS = (4, 6, 8)
+#: Bytes of text whose features are held at once.
+BYTES = 1 << 20
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,24 +32,25 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     raw, offsets = text_bytes(texts)
     starts, ends, rows = word_spans(raw, offsets, PUNCTUATION)
-    words, owner = hash_spans(raw, starts, ends), np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    slots, owners = [words], [owner]
+    words, owner = hash_spans(raw, starts, ends), np.repeat(np.arange(len(rows) - 1, dtype=U) << U(BITS), np.diff(rows))
+
+    def placed(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        return hashes >> U(64 - BITS) | owner
+
+    found = [placed(words, owner)]
     for length in STEMS:
         longer = ends - starts > length
-        slots.append(mix(hash_spans(raw, starts[longer], starts[longer] + length) + U(length)))
-        owners.append(owner[longer])
+        found.append(placed(mix(hash_spans(raw, starts[longer], starts[longer] + length) + U(length)), owner[longer]))
     for gap, factor in ((1, U(0x2545F4914F6CDD1D)), (2, U(0xD6E8FEB86659FD93))):
         together = owner[gap:] == owner[:-gap]
-        slots.append(mix(words[:-gap] * factor + words[gap:])[together])
-        owners.append(owner[gap:][together])
-    owners = np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    return distinct_by_row(np.concatenate(slots)[order] >> U(64 - BITS), np.searchsorted(owners[order], np.arange(len(rows))))
+        found.append(placed(mix(words[:-gap] * factor + words[gap:]), owner[gap:])[together])
+    distinct = np.unique(np.concatenate(found))
+    return (distinct & U(2**BITS - 1)).astype(np.int32), np.searchsorted(distinct, np.arange(len(rows), dtype=U) << U(BITS))
 
 
 def fit(slots: np.ndarray, rows: np.ndarray, labels: np.ndarray, passes: int, alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0) -> tuple[np.ndarray, float]:
     """Weights by slot, and the bias."""
-    z, n, slots, bias_slot = np.zeros(2**BITS + 1), np.zeros(2**BITS + 1), slots.astype(np.int64), 2**BITS
+    z, n, bias_slot = np.zeros(2**BITS + 1), np.zeros(2**BITS + 1), 2**BITS
 
     def weights(at):
         zi = z[at]
@@ -67,13 +71,13 @@ def fit(slots: np.ndarray, rows: np.ndarray, labels: np.ndarray, passes: int, al
 
 def _fit_task(passes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, sizes, labels = [np.zeros(0, U)], [], []
-        for batch in small_batches(batches, "text"):
-            s, rows = features(batch.column("text"))
-            slots.append(s)
+        slots, sizes, labels = array("i"), [], []
+        for batch in small_batches(batches, "text", BYTES):
+            found, rows = features(batch.column("text"))
+            slots.frombytes(found.tobytes())
             sizes += np.diff(rows).tolist()
             labels += batch.column("label").to_pylist()
-        w, bias = fit(np.concatenate(slots), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), np.array(labels, float), passes)
+        w, bias = fit(np.frombuffer(slots, np.int32), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), np.array(labels, float), passes)
         used = np.flatnonzero(w)
         yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(w[used], bias))], ["slot", "weight"])
     return run
@@ -101,9 +105,9 @@ def score_toxicity(docs: DataFrame, model: dict[int, float], text_col: str = "te
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(2**BITS)
         table[used] = weights
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, text_col, BYTES):
             slots, rows = features(batch.column(text_col))
-            sums = np.concatenate([[0.0], np.cumsum(table[slots.astype(np.int64)])])
+            sums = np.concatenate([[0.0], np.cumsum(table[slots])])
             total = np.clip(sums[rows[1:]] - sums[rows[:-1]] + bias, -35, 35)
             yield pa.record_batch([*batch.columns, pa.array(1 / (1 + np.exp(-total)))], [*batch.schema.names, "score"])
 
