@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from textframe.llm.decontamination import match_benchmark
 from textframe.llm.embedding_join import near_vectors
+from textframe.llm.filter_audit import audit_filters
 from textframe.llm.language_model import score_texts
 from textframe.llm.ngram_join import near_duplicates
 from textframe.llm.packing import pack_sequences
@@ -16,6 +17,7 @@ from textframe.llm.quality import keep_fluent, perplexity, trusted_sample
 from textframe.llm.secrets import RULES, scan_versions, span_list
 from textframe.llm.sharding import shard_by_bytes
 from textframe.llm.token_counts import count_tokens
+from textframe.llm.token_files import read_token_ids, write_token_ids
 from textframe.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from textframe.session import materialize, work_path
 
@@ -93,3 +95,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     scored = perplexity(docs, trusted_sample(docs, table(spark, data_dir, "labels")))
     return keep_fluent(materialize(scored.select("doc_id", "lang", "perplexity")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order of applying them."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in compact files of token ids, and a checksum of its ids read back from them."""
+    path = work_path(spark, f"token_ids/{uuid.uuid4().hex}")
+    write_token_ids(table(spark, data_dir, "documents"), path)
+    return read_token_ids(spark, path).select("doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))

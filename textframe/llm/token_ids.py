@@ -1,8 +1,8 @@
 """Token ids of whole texts by a public tokenizer file, word by word.
 
-White space always parts tokens in the tokenizers this serves, so it is a
-safe place to cut texts of any length, and each distinct word needs encoding
-only once per Python worker.
+Tokens never cross from one word into the next in the tokenizers this
+serves, so words are safe places to cut texts of any length, and each distinct
+one needs encoding only once per Python worker.
 """
 
 from __future__ import annotations
@@ -14,19 +14,21 @@ import types
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from textframe.llm.hashing import U, hash_spans, text_bytes, word_spans
 
 #: Words of Latin letters, then ASCII marks that no special token and no English ending begins with.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([-!#$%&()*+,./:;=?@]*)")
+PLAIN = re.compile(r"((?: ?[A-Za-zÀ-ÖØ-öø-ÿ]+)?)([-!#$%&()*+,./:;=?@]*)")
 PROBES = ["Plain", "çà", "ÉÑ.", "Straße!!", "x", "word...", "(", "thingation,", "ñandúÿ"]
+SPACED_PROBES = [*PROBES, " Plain", " çà!", " ÉÑ"]
 #: Distinct words that a worker remembers; beyond it, it starts anew.
 REMEMBERED = 4_000_000
 
 
-def tokenizer_text(path: str | None = None) -> str:
-    """The tokenizer file as text, to send to the tasks; by default the file in ``TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+def tokenizer_text(path: str | None = None, default: str = "word_bpe_49k.json") -> str:
+    """The tokenizer file as text, to send to the tasks; by default the file of that name in ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], default), encoding="utf-8") as f:
         return f.read()
 
 
@@ -40,6 +42,8 @@ def _byte_letters() -> dict[int, str]:
 class WordEncoder:
     """Ids of each word of a text column, from ids of distinct words met so far."""
 
+    _spans, _probes = staticmethod(word_spans), PROBES
+
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
@@ -49,7 +53,7 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._letters = _byte_letters()
         self._plain = True
-        self._plain = all(self._encode([x])[0] == self._tokenizer.encode(x, add_special_tokens=False).ids for x in PROBES)
+        self._plain = all(self._encode([x])[0] == self._tokenizer.encode(x, add_special_tokens=False).ids for x in self._probes)
         self._forget()
 
     def _encode(self, words: list[str]) -> list[list[int]]:
@@ -61,9 +65,7 @@ class WordEncoder:
                 letters, end = found.groups()
                 if end not in marks:
                     marks[end] = [t.id for t in model(end)]
-                if letters:
-                    letters = letters.lower() if letters.isascii() else letters.lower().translate(self._letters)
-                out.append([t.id for t in model(letters)] + marks[end] if letters else marks[end])
+                out.append([t.id for t in model(self._shown(letters))] + marks[end] if letters else marks[end])
             else:
                 out.append([])
                 rest.append(k)
@@ -71,6 +73,10 @@ class WordEncoder:
             out[k] = x.ids
         return out
 
+    def _shown(self, letters: str) -> str:
+        """Letters as the model's vocabulary spells them."""
+        return letters.lower() if letters.isascii() else letters.lower().translate(self._letters)
+
     def _forget(self) -> None:
         self._keys, self._begin, self._size = np.zeros(0, U), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self._ids, self._used = np.zeros(1 << 16, np.uint32), 0
@@ -89,7 +95,7 @@ class WordEncoder:
 
     def _places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         raw, offsets = text_bytes(texts)
-        starts, ends, rows = word_spans(raw, offsets)
+        starts, ends, rows = self._spans(raw, offsets)
         distinct, first, inverse = np.unique(hash_spans(raw, starts, ends, fold=False), return_index=True, return_inverse=True)
         if len(self._keys) > REMEMBERED:
             self._forget()
@@ -118,10 +124,59 @@ class WordEncoder:
         return self._ids[place], ends[rows]
 
 
-def word_encoder(tokenizer: str) -> WordEncoder:
+def spaced_word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_spans``, but spans cover every byte: a word takes the one space before it along.
+
+    Other white space before a word is one span and its last character
+    another; white space that ends a text is one span.
+    """
+    starts, ends, _ = word_spans(raw, offsets)
+    first = np.zeros(len(raw) + 1, bool)
+    first[offsets] = True
+    spaced = starts[~first[starts]]
+    first[ends] = True
+    first[spaced - 1] = True
+    first[spaced[raw[spaced - 1] != 32]] = True
+    begins = np.flatnonzero(first[:-1])
+    return begins, np.append(begins[1:], len(raw))[: len(begins)], np.searchsorted(begins, offsets)
+
+
+class SpacedWordEncoder(WordEncoder):
+    """For byte-level tokenizers that keep white space, each space with the word after it.
+
+    Texts with white space beyond ASCII or with special tokens' strings are encoded whole.
+    """
+
+    _spans, _probes = staticmethod(spaced_word_spans), SPACED_PROBES
+
+    def __init__(self, tokenizer: str):
+        super().__init__(tokenizer)
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = "|".join(["[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]", *special])
+
+    def _shown(self, letters: str) -> str:
+        return (letters if letters.isascii() else letters.translate(self._letters)).replace(" ", chr(256 + 32))
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        return np.diff(self.ids(texts)[1])
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = texts.fill_null("")
+        odd = pc.match_substring_regex(texts, self._whole)
+        ids, rows = super().ids(pc.if_else(odd, "", texts))
+        at = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
+        if not len(at):
+            return ids, rows
+        found = [x.ids for x in self._tokenizer.encode_batch(texts.take(pa.array(at)).to_pylist(), add_special_tokens=False)]
+        size = np.zeros(len(rows), np.int64)
+        size[at + 1] = [len(x) for x in found]
+        return np.insert(ids, np.repeat(rows[at], size[at + 1]), np.array([i for x in found for i in x], np.uint32)), rows + np.cumsum(size)
+
+
+def word_encoder(tokenizer: str, kind: type[WordEncoder] = WordEncoder) -> WordEncoder:
     """The worker's encoder for this tokenizer; it outlives the task, so later tasks know its words."""
     kept = sys.modules.setdefault("textframe_encoders", types.ModuleType("textframe_encoders")).__dict__
-    key = str(hash(tokenizer))
+    key = f"{kind.__name__} {hash(tokenizer)}"
     if key not in kept:
-        kept[key] = WordEncoder(tokenizer)
+        kept[key] = kind(tokenizer)
     return kept[key]
