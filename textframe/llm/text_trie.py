@@ -12,7 +12,6 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,7 +127,7 @@ def mark_copies(docs: DataFrame, id_col: str, text_col: str, row_col: str) -> Da
                     copies.update(other for _, other, _ in trie.insert(text, row_id, k))
             part = [k % (len(shared.value) + 1) if k in copies else bisect_right(shared.value, text) for k, text in enumerate(texts)]
             known = pa.array([k in copies for k in range(len(texts))])
-            sent = pc.if_else(known, pa.scalar(None, pa.string()), batch.column("text").cast(pa.string()))
+            sent = batch.column("text").take(pa.array([None if k in copies else k for k in range(len(texts))], pa.int64()))
             yield pa.record_batch([batch.column("id"), batch.column("row"), known, pa.array([1] * len(texts)), sent, pa.array(part, pa.int32())], ["id", "row", "copy", "times", "text", "part"])
 
     def look_in_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,6 +67,16 @@ def number_lines(
     )
 
 
+def number_words(lines: DataFrame, words: str = "words", group: str = "work_id", order: str = "line_no", tie: str = "line_id",
+                 block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Add ``first_word``: the 1-based position in the group of each line's first word, lines read by ``order``, then ``tie``."""
+    base = lines.withColumn("_block", F.floor(F.col(order) / F.lit(block_lines))).withColumn("_size", F.size(words).cast("long"))
+    offsets = _block_offsets(base, [group], {"words": "_size"})
+    earlier = Window.partitionBy(group, "_block").orderBy(order, tie).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_offwords") + F.coalesce(F.sum("_size").over(earlier), F.lit(0)) + 1
+    return base.join(offsets, [group, "_block"]).withColumn("first_word", first).drop("_block", "_size", "_offwords")
+
+
 def add_section(df: DataFrame, size: int = 10, linenumber: str = "linenumber",
                 out: str = "section", drop_first: bool = True) -> DataFrame:
     """Fixed-size sections of lines: ``floor(linenumber / size)``.
