@@ -1,9 +1,14 @@
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import scale_dir
 from textframe.plans import corpus, matrix
+from textframe.sources import lines
 from textframe.sources.lines import split_curated
 from textframe.sources.tables import read_table
+from textframe.sources.versions import read_version
 
 T1, T2 = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
@@ -35,11 +40,27 @@ def test_curation_rerun_gives_the_same_table(spark):
     assert first.count() == first.select("line_id").distinct().count()
 
 
+def test_curation_starts_again_on_one_output_after_a_stop(spark, tmp_path, monkeypatch):
+    data, out = scale_dir("odd"), str(tmp_path / "curated")
+    whole = sorted(map(tuple, corpus.curate_lines(spark, data).collect()))
+    split = lines.split_curated
+    # The second of the two tables can't be written, so the run stops between its writes.
+    stop = F.raise_error(F.lit("stopped")).cast("string")
+    monkeypatch.setattr(lines, "split_curated", lambda *tables: (split(*tables)[0], spark.range(1).select(stop.alias("reason"))))
+    with pytest.raises(Exception, match="stopped"):
+        corpus.curate_lines(spark, data, out)
+    assert read_version(spark, out, "lines") is None
+    monkeypatch.setattr(lines, "split_curated", split)
+    for _ in range(2):
+        assert sorted(map(tuple, corpus.curate_lines(spark, data, out).collect())) == whole
+    assert read_version(spark, out, "quarantine").count() > 0
+
+
 def test_press_import_writes_vocabulary_and_vectors(spark, tmp_path):
     data = scale_dir("odd")
     cells = matrix.press_matrix_import(spark, data, output=str(tmp_path / "press"))
-    vocab = spark.read.parquet(str(tmp_path / "press" / "vocabulary"))
-    vectors = spark.read.parquet(str(tmp_path / "press" / "vectors"))
+    vocab = read_version(spark, str(tmp_path / "press"), "vocabulary")
+    vectors = read_version(spark, str(tmp_path / "press"), "vectors")
     assert sorted(r.term_id for r in vocab.collect()) == list(range(vocab.count()))
     assert cells.where("count <= 0").count() == 0
     assert vectors.count() == cells.select("document").distinct().count()

@@ -1,6 +1,7 @@
 from datetime import datetime
 
 from textframe.plans import sentiment
+from textframe.sources.versions import read_version
 
 T0 = datetime(2025, 1, 1)
 
@@ -47,6 +48,6 @@ def test_lexicon_validation_quarantines_and_flags(spark, archive, tmp_path):
         ("scored", "good", None, 3): True, ("scored", "good", None, 2): True,
         ("polar", "fine", "positive", None): False, ("emotion", "glad", "joy", None): False,
     }
-    quarantine = spark.read.parquet(str(tmp_path / "lex" / "quarantine"))
+    quarantine = read_version(spark, str(tmp_path / "lex"), "quarantine")
     assert quarantine.count() == 7
     assert quarantine.where("reason is null").count() == 0

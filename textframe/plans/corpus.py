@@ -16,13 +16,14 @@ from textframe.operators.tokenize import tokenize_words
 from textframe.plans import inputs
 from textframe.session import materialize, work_path
 from textframe.sources import lines as line_sources
+from textframe.sources.versions import read_version, write_version
 from textframe.sources.tables import read_table
 
 
-def curate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Current, usable lines of every work; unusable ones go to a quarantine table."""
     return line_sources.curate_lines(
-        spark, read_table(spark, data_dir, "text_lines"), read_table(spark, data_dir, "works")
+        spark, read_table(spark, data_dir, "text_lines"), read_table(spark, data_dir, "works"), output
     )
 
 
@@ -36,10 +37,10 @@ def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_token_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token table (Parquet) and return it as written."""
+    """Write the token table as a new version at ``output`` and return it as written."""
     path = output or work_path(spark, f"tokens/{uuid.uuid4().hex}")
-    token_table(spark, data_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    write_version(spark, path, {"tokens": token_table(spark, data_dir)})
+    return read_version(spark, path, "tokens")
 
 
 def segment_chapters(spark: SparkSession, data_dir: str) -> DataFrame:

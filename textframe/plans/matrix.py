@@ -21,6 +21,7 @@ from textframe.plans import inputs
 from textframe.plans.corpus import chapter_word_counts
 from textframe.session import materialize, work_path
 from textframe.sources.tables import read_table
+from textframe.sources.versions import write_version
 
 
 def press_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,7 @@ def press_matrix_import(spark: SparkSession, data_dir: str, output: str | None =
     """
     base = output or work_path(spark, f"press_matrix/{uuid.uuid4().hex}")
     cells, vocab, rows = press_matrix(spark, data_dir)
-    vocab.write.mode("errorifexists").parquet(f"{base}/vocabulary")
-    as_vectors(rows).write.mode("errorifexists").parquet(f"{base}/vectors")
+    write_version(spark, base, {"vocabulary": vocab, "vectors": as_vectors(rows)})
     return cells.select("document", "term", "term_id", "count")
 
 

@@ -28,6 +28,7 @@ from textframe.sources.lexicons import (
     validate_lexicons,
 )
 from textframe.sources.tables import read_table
+from textframe.sources.versions import read_version, write_version
 
 BLOCK_LINES = 80
 
@@ -216,9 +217,8 @@ def lexicon_validation(spark: SparkSession, data_dir: str, output: str | None =
     """Clean lexicon table; invalid entries are written to a quarantine with a reason."""
     base = output or work_path(spark, f"lexicons/{uuid.uuid4().hex}")
     clean, quarantine = validate_lexicons(_lexicon(spark, data_dir))
-    clean.write.mode("errorifexists").parquet(f"{base}/clean")
-    quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/clean")
+    write_version(spark, base, {"clean": clean, "quarantine": quarantine})
+    return read_version(spark, base, "clean")
 
 
 def comparison_weights(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textframe.session import work_path
+from textframe.sources.versions import read_version, write_version
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -63,11 +64,11 @@ def curate_lines(
     """Write the curated line table and its quarantine; return the curated table.
 
     Both tables go to ``output`` (by default a fresh folder under the
-    session's checkpoint directory). The content depends only on the input,
-    so a rerun or a restart after a stop writes the same table.
+    session's checkpoint directory) as a new version; ``read_version`` gives
+    its tables ``lines`` and ``quarantine``. The content depends only on the
+    input, so a rerun or a restart after a stop gives the same table.
     """
     base = output or work_path(spark, f"curated_lines/{uuid.uuid4().hex}")
     clean, quarantine = split_curated(lines, works)
-    clean.write.mode("errorifexists").parquet(f"{base}/lines")
-    quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/lines")
+    write_version(spark, base, {"lines": clean, "quarantine": quarantine})
+    return read_version(spark, base, "lines")

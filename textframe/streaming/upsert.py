@@ -32,6 +32,7 @@ from textframe.functions.text import word_array
 from textframe.session import work_path
 from textframe.sources.lines import current_lines
 from textframe.sources.tables import read_table
+from textframe.sources.versions import read_version, write_version
 
 LOG_SCHEMA = (
     "kind string, line_id bigint, work_id bigint, revision int, text string, word string, dn bigint, batch bigint"
@@ -62,8 +63,7 @@ def _base_version(spark: SparkSession, store: str) -> int:
 def _state(spark: SparkSession, store: str) -> tuple[int, DataFrame, DataFrame, DataFrame]:
     """``(upto, base counts, base lines, log after upto)``."""
     upto = _base_version(spark, store)
-    counts = _read(spark, f"{store}/base/upto={upto}/counts", COUNTS_SCHEMA) if upto else None
-    lines = _read(spark, f"{store}/base/upto={upto}/lines", LINES_SCHEMA) if upto else None
+    counts, lines = (read_version(spark, f"{store}/base/upto={upto}", name) if upto else None for name in ("counts", "lines"))
     log = _read(spark, f"{store}/log", LOG_SCHEMA)
     counts = counts if counts is not None else spark.createDataFrame([], COUNTS_SCHEMA)
     lines = lines if lines is not None else spark.createDataFrame([], LINES_SCHEMA)
@@ -131,9 +131,7 @@ def compact(spark: SparkSession, store: str) -> int:
     counts = word_counts(spark, store)
     lines = _stored_lines(base_lines, log).withColumn("loaded_at", F.lit(None).cast("timestamp"))
     current = current_lines(lines).select("line_id", "work_id", "revision", "text")
-    target = f"{store}/base/upto={int(last)}"
-    counts.write.mode("errorifexists").parquet(f"{target}/counts")
-    current.write.mode("errorifexists").parquet(f"{target}/lines")
+    write_version(spark, f"{store}/base/upto={int(last)}", {"counts": counts, "lines": current})
     spark.createDataFrame([(int(last),)], "upto bigint").write.mode("append").parquet(f"{store}/base_marks")
     return int(last)
 
