@@ -18,14 +18,14 @@ _local_root: str | None = None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint directory of this session.
+    """The shared checkpoint directory of this session: its setting, or else what ``setCheckpointDir`` named.
 
-    On a cluster the setting must name a shared folder. Only a local-mode
-    session without the setting gets a private temporary folder (one per
+    On a cluster it must be a shared folder. Only a local-mode
+    session without either gets a private temporary folder (one per
     process), so that tests and single-machine runs work out of the box.
     """
     global _local_root
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -42,17 +42,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/textframe/{name}"
 
 
-def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext`` checkpoints at the shared directory (used by MLlib)."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = work_path(spark, "rdd")
-    sc.setCheckpointDir(path)
-    return path
-
-
 def builder(app: str = "textframe", master: str | None = None) -> SparkSession.Builder:
     """A session builder with the settings these jobs are tuned for.
 
