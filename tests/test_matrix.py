@@ -1,7 +1,8 @@
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tests.conftest import scale_dir
-from textframe.operators.matrix import from_sparse_rows, summed_cells, to_sparse_rows, vocabulary, with_term_ids
+from textframe.operators.matrix import as_vectors, from_sparse_rows, read_vectors, summed_cells, to_sparse_rows, vocabulary, with_term_ids
 from textframe.plans import matrix
 from textframe.sources.tables import read_table
 
@@ -25,3 +26,11 @@ def test_press_round_trip(spark):
     back = matrix.from_matrix(spark, data)
     want = summed_cells(read_table(spark, data, "press_counts"))
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_vectors_are_written_without_python_steps(spark, tmp_path):
+    rows = as_vectors(spark.createDataFrame([("x", 4, [0, 3], [1.0, 2.5]), ("y", 4, [], [])], "document string, size int, indices array<int>, values array<double>"))
+    assert "Python" not in rows._jdf.queryExecution().toString()
+    rows.write.parquet(str(tmp_path / "vectors"))
+    back = {r.document: r.features for r in read_vectors(spark, str(tmp_path / "vectors")).collect()}
+    assert back == {"x": SparseVector(4, [0, 3], [1.0, 2.5]), "y": SparseVector(4, [], [])}

@@ -9,12 +9,10 @@ one document's terms.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from textframe.operators.ordering import term_ids
 
@@ -56,16 +54,13 @@ def from_sparse_rows(rows: DataFrame, doc: list[str], vocab: DataFrame,
     return cells.join(vocab, "term_id").select(*doc, "term", F.col("v").cast("long").alias(value))
 
 
-# Ship this module's code with its UDF, so Python workers need not have
-# the package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@F.udf(returnType=VectorUDT())
-def _sparse_vector(size, indices, values):
-    return SparseVector(size, indices, values)
+def as_vectors(rows: DataFrame, out: str = "features") -> DataFrame:
+    """Sparse rows with the fields of an MLlib sparse vector in ``out``; ``read_vectors`` reads the written table."""
+    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values")
+    return rows.withColumn(out, fields)
 
 
-def as_vectors(rows: DataFrame, out: str = "features") -> DataFrame:
-    """Sparse rows as MLlib vectors (one small Python call per document)."""
-    return rows.withColumn(out, _sparse_vector("size", "indices", "values"))
+def read_vectors(spark: SparkSession, path: str, column: str = "features") -> DataFrame:
+    """A written table of ``as_vectors``, with ``column`` as MLlib vectors."""
+    stored = spark.read.parquet(path).schema
+    return spark.read.schema(StructType([StructField(column, VectorUDT()) if f.name == column else f for f in stored])).parquet(path)

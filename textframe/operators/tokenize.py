@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from textframe.functions.text import WORD_PATTERN, word_array
 
@@ -32,6 +33,10 @@ def tokenize_words(
     ).select(*keep, (F.col("_pos0") + 1).alias(pos), word)
 
 
+def _words(df: DataFrame, text: str, pattern: str) -> Column:
+    return F.col(text) if isinstance(df.schema[text].dataType, ArrayType) else word_array(text, pattern)
+
+
 def _ngram_structs(words: Column, n: int) -> Column:
     size = F.size(words)
     starts = F.when(size >= n, F.sequence(F.lit(1), size - n + 1)).otherwise(
@@ -55,9 +60,10 @@ def tokenize_ngrams(
 
     ``pos`` is the 1-based position of the run's first word; the words are
     joined by one space. Rows with fewer than ``n`` words give nothing.
+    ``text`` may also hold arrays of words.
     """
     keep = [c for c in df.columns if c != text] if keep is None else keep
-    with_words = df.select(*keep, word_array(text, pattern).alias("_words"))
+    with_words = df.select(*keep, _words(df, text, pattern).alias("_words"))
     return with_words.select(
         *keep, F.inline(_ngram_structs(F.col("_words"), n))
     ).select(*keep, F.col("p").alias(pos), F.col("g").alias(out))
@@ -69,9 +75,9 @@ def bigram_words(
     keep: list[str] | None = None,
     pattern: str = WORD_PATTERN,
 ) -> DataFrame:
-    """Consecutive word pairs within one row as ``(pos, word1, word2)``."""
+    """Consecutive word pairs within one row as ``(pos, word1, word2)``; ``text`` may also hold arrays of words."""
     keep = [c for c in df.columns if c != text] if keep is None else keep
-    with_words = df.select(*keep, word_array(text, pattern).alias("_w"))
+    with_words = df.select(*keep, _words(df, text, pattern).alias("_w"))
     size = F.size("_w")
     pairs = F.arrays_zip(
         F.slice("_w", F.lit(1), F.greatest(size - 1, F.lit(0))).alias("word1"),

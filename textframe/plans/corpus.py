@@ -173,13 +173,13 @@ def split_chapters_by_pattern(spark: SparkSession, data_dir: str,
     )
 
 
-def tokenize_ngrams(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Every run of ``n`` consecutive words within a current line."""
-    return ngram_rows(
-        inputs.lines(spark, data_dir).select("work_id", "line_no", "text"),
-        n=n,
-        keep=["work_id", "line_no"],
-    )
+def tokenize_ngrams(spark: SparkSession, data_dir: str, n: int = 2, collapse: bool = False) -> DataFrame:
+    """Every run of ``n`` consecutive words within a current line; with ``collapse``, of a work's whole text.
+
+    ``line_no`` and ``pos`` say where a run's first word stands.
+    """
+    words = inputs.running_words(spark, data_dir, n - 1 if collapse else 0)
+    return ngram_rows(words, n=n, text="words", keep=["work_id", "line_no"])
 
 
 def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

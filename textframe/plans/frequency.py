@@ -17,12 +17,15 @@ from textframe.operators.ordering import number_in_order
 from textframe.plans import inputs
 from textframe.sources.tables import read_table
 
-TF_IDF_COLUMNS = ["work_id", "word", "n", "tf", "idf", "tf_idf"]
+TF_IDF_COLUMNS = ["word", "n", "tf", "idf", "tf_idf"]
 
 
-def work_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(work_id, word, n)`` over current lines, stop words kept."""
-    return count_terms(inputs.tokens(spark, data_dir), ["work_id"])
+def work_counts(spark: SparkSession, data_dir: str, by: str = "work_id") -> DataFrame:
+    """``(by, word, n)`` over current lines, stop words kept; ``by`` is the work or a column of the catalog."""
+    counts = count_terms(inputs.tokens(spark, data_dir), ["work_id"])
+    if by == "work_id":
+        return counts
+    return counts.join(inputs.work_groups(spark, data_dir, by), "work_id").groupBy(by, "word").agg(F.sum("n").alias("n"))
 
 
 def word_counts(spark: SparkSession, data_dir: str, floor: int | None = 600) -> DataFrame:
@@ -34,21 +37,24 @@ def word_counts(spark: SparkSession, data_dir: str, floor: int | None = 600) ->
     return counts.where(F.col("n") > floor) if floor is not None else counts
 
 
-def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's count, its work's total and their ratio."""
-    return add_tf(work_counts(spark, data_dir), ["work_id"]).select(
-        "work_id", "word", "n", "total", "tf"
-    )
+def term_frequency(spark: SparkSession, data_dir: str, by: str = "work_id") -> DataFrame:
+    """Each word's count, its work's total and their ratio; ``by`` as in ``work_counts``."""
+    return add_tf(work_counts(spark, data_dir, by), [by]).select(by, "word", "n", "total", "tf")
+
 
+def tf_idf(spark: SparkSession, data_dir: str, by: str = "work_id") -> DataFrame:
+    """tf, idf and tf-idf of every word in every work; ``by`` as in ``work_counts``."""
+    return add_tf_idf(work_counts(spark, data_dir, by), [by]).select(by, *TF_IDF_COLUMNS)
 
-def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """tf, idf and tf-idf of every word in every work."""
-    return add_tf_idf(work_counts(spark, data_dir), ["work_id"]).select(*TF_IDF_COLUMNS)
 
+def work_distinctive_terms(spark: SparkSession, data_dir: str, k: int = 15, by: str = "work_id") -> DataFrame:
+    """The ``k`` words of highest tf-idf per work, ties kept; ``by`` as in ``work_counts``."""
+    return top_n_ties(tf_idf(spark, data_dir, by), [by], F.col("tf_idf").desc(), k)
 
-def work_distinctive_terms(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """The ``k`` words of highest tf-idf per work, ties kept."""
-    return top_n_ties(tf_idf(spark, data_dir), ["work_id"], F.col("tf_idf").desc(), k)
+
+def author_distinctive_terms(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` words that set each author's works apart from other authors', ties kept."""
+    return work_distinctive_terms(spark, data_dir, k, "author")
 
 
 def distinctive_terms_cleaned(spark: SparkSession, data_dir: str, k: int = 15,
@@ -84,47 +90,46 @@ def language_word_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 BASELINE_LANGUAGE = "en"
 
 
-def compare_frequencies(spark: SparkSession, data_dir: str,
-                        baseline: str = BASELINE_LANGUAGE) -> DataFrame:
-    """Each word's share in every language beside its share in the baseline language.
+def compare_frequencies(spark: SparkSession, data_dir: str, baseline: str = BASELINE_LANGUAGE, by: str = "language",
+                        absent: bool = True) -> DataFrame:
+    """Each word's share in every group of works beside its share in the ``baseline`` group.
 
-    Words are reduced to their first run of ``[a-z']``; words without one
-    become null and stay in the denominator. Absent shares stay null.
-    One shuffle by word pivots the languages into columns, then each
-    non-baseline column is unpivoted against the baseline column.
+    ``by`` is the catalog column that groups works. Words are reduced to
+    their first run of ``[a-z']``; words without one become null and stay in
+    the denominator. Absent shares stay null; ``absent`` false leaves out
+    words that a group lacks, so the table doesn't grow with groups times
+    words. One shuffle by word brings the groups together.
     """
-    toks = inputs.without_stop_words(
-        language_tokens(spark, data_dir), inputs.stop_words(spark, data_dir)
-    ).select("language", F.regexp_substr("word", F.lit("[a-z']+")).alias("word"))
-    counts = toks.groupBy("language", "word").agg(F.count("*").alias("n"))
-    shares = add_tf(counts, ["language"], out="proportion")
-    languages = sorted(
-        r[0] for r in read_table(spark, data_dir, "works").select(
-            F.lower(F.trim("language")).alias("l")).where("l is not null and l != ''")
-        .distinct().collect()
-    )
-    others = [lang for lang in languages if lang != baseline]
-    if not others:
-        return spark.createDataFrame(
-            [], "language string, word string, proportion double, baseline double, difference double"
-        )
-    wide = shares.groupBy("word").pivot("language", [baseline] + others).agg(F.first("proportion"))
-    stacked = wide.select(
-        "word",
-        F.col(f"`{baseline}`").alias("baseline"),
-        F.explode(
-            F.array(*[F.struct(F.lit(lang).alias("language"), F.col(f"`{lang}`").alias("proportion"))
-                      for lang in others])
-        ).alias("_l"),
-    )
-    return stacked.select(
-        F.col("_l.language").alias("language"),
-        "word",
-        F.col("_l.proportion").alias("proportion"),
-        "baseline",
-    ).where(F.col("proportion").isNotNull() | F.col("baseline").isNotNull()).withColumn(
-        "difference", F.abs(F.col("proportion") - F.col("baseline"))
+    groups = inputs.work_groups(spark, data_dir, by)
+    counts = inputs.without_stop_words(count_terms(inputs.tokens(spark, data_dir, keep=["work_id"]), ["work_id"]), inputs.stop_words(spark, data_dir))
+    reduced = counts.join(groups, "work_id").groupBy(by, F.regexp_substr("word", F.lit("[a-z']+")).alias("word")).agg(F.sum("n").alias("n"))
+    shares = add_tf(reduced, [by], out="proportion")
+    is_baseline = F.col(by) == F.lit(baseline)
+    words = shares.groupBy("word").agg(
+        F.collect_list(F.when(~is_baseline, F.struct(by, "proportion"))).alias("_found"),
+        F.max(F.when(is_baseline, F.col("proportion"))).alias("baseline"),
     )
+    found = F.col("_found")
+    if absent:
+        others = groups.where(~is_baseline).agg(F.collect_set(by)).scalar()
+        missing = F.transform(F.array_except("_others", F.transform("_found", lambda f: f[by])),
+                              lambda g: F.struct(g.alias(by), F.lit(None).cast("double").alias("proportion")))
+        words = words.withColumn("_others", others)
+        found = F.when(F.col("baseline").isNull(), found).otherwise(F.concat(found, missing))
+    return words.select("word", "baseline", F.inline(found)).select(
+        by, "word", "proportion", "baseline", F.abs(F.col("proportion") - F.col("baseline")).alias("difference"))
+
+
+def compare_authors(spark: SparkSession, data_dir: str, baseline: str | None = None) -> DataFrame:
+    """Share of each word an author uses beside its share in the ``baseline`` author's works.
+
+    The default baseline is the author of most works, the first by name among equals.
+    """
+    if baseline is None:
+        works = inputs.work_groups(spark, data_dir, "author").groupBy("author").count()
+        most = works.orderBy(F.desc("count"), "author").first()
+        baseline = most.author if most else ""
+    return compare_frequencies(spark, data_dir, baseline, "author", absent=False)
 
 
 def frequency_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +280,27 @@ SELECT language, word, n, CAST(sum(n) OVER (PARTITION BY language) AS BIGINT) AS
     n / sum(n) OVER (PARTITION BY language) AS share
 FROM counts"""
 
+AUTHOR_DISTINCTIVE_TERMS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+counts AS (SELECT author, word, count(*) AS n FROM tokens JOIN works USING (work_id) WHERE author IS NOT NULL GROUP BY ALL),
+weighted AS (
+    SELECT author, word, n, n / sum(n) OVER (PARTITION BY author) AS tf,
+        ln((SELECT count(DISTINCT author) FROM counts) / count(*) OVER (PARTITION BY word)) AS idf
+    FROM counts
+)
+SELECT author, word, n, tf, idf, tf * idf AS tf_idf FROM weighted
+QUALIFY rank() OVER (PARTITION BY author ORDER BY tf * idf DESC) <= 15"""
+
+COMPARE_AUTHORS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+counts AS (
+    SELECT author, nullif(regexp_extract(word, '[a-z'']+'), '') AS word, count(*) AS n FROM tokens JOIN works USING (work_id)
+    WHERE author IS NOT NULL AND word NOT IN (SELECT word FROM stops) GROUP BY ALL
+),
+shares AS (SELECT author, word, n / sum(n) OVER (PARTITION BY author) AS proportion FROM counts),
+most AS (SELECT author FROM works WHERE author IS NOT NULL GROUP BY author ORDER BY count(*) DESC, author LIMIT 1)
+SELECT s.author, s.word, s.proportion, b.proportion AS baseline, abs(s.proportion - b.proportion) AS difference
+FROM shares s LEFT JOIN shares b ON b.author = (FROM most) AND b.word IS NOT DISTINCT FROM s.word
+WHERE s.author <> (FROM most)"""
+
 COMPARE_FREQUENCIES_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
 langs AS (SELECT work_id, lower(trim(language)) AS language FROM works
           WHERE language IS NOT NULL AND lower(trim(language)) <> ''),

@@ -3,60 +3,62 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textframe.functions.text import word_array
+from textframe.operators.context import add_line_context
 from textframe.operators.segments import number_lines
 from textframe.operators.tokenize import tokenize_words
 from textframe.sources.articles import earliest_deliveries
+from textframe.sources.current import delivered_files, read_layers, stored_layers
 from textframe.sources.lexicons import stop_word_set
 from textframe.sources.lines import current_lines
 from textframe.session import work_path
 from textframe.sources.tables import SCHEMAS, read_table, table_path
 
 
-_current_tables: dict[tuple[str, str, str], str] = {}
+_layers: dict[tuple[str, str, frozenset[str]], list[str]] = {}
 
 
-def _delivered(spark: SparkSession, path: str) -> str:
-    """A fingerprint of the input's files: names, sizes and modification times."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
-    found = []
-    while files.hasNext():
-        f = files.next()
-        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+def lines(spark: SparkSession, data_dir: str, work_id: int | list[int] | None = None) -> DataFrame:
+    """Current version of every delivered line (of one work or several if ``work_id`` is given).
 
-
-def lines(spark: SparkSession, data_dir: str, work_id: int | None = None) -> DataFrame:
-    """Current version of every delivered line (of one work if ``work_id`` is given).
-
-    De-duplicating deliveries shuffles all the text once. The result is
-    written as a Parquet table in the shared checkpoint directory the
-    first time an application needs it for the files now in ``data_dir``;
-    later jobs read that table until files are added or changed. It is
-    ordered by work and line, so a filter on one work skips most of it.
+    De-duplicating deliveries shuffles all the text once. The result is a
+    lasting table in the shared checkpoint directory (``sources/current.py``):
+    later jobs and applications read it, and new files are merged into it.
+    It is ordered by work and line, so a filter on works skips most of it.
 
     A revision corrects a line's text only, so a line never changes work:
-    before the table exists, a single-work request filters the raw
+    before the table exists, a request for some works filters the raw
     deliveries, where the filter reaches the Parquet scan, and
-    de-duplicates only that work.
+    de-duplicates only those works.
+    """
+    source = table_path(data_dir, "text_lines")
+    chosen = None if work_id is None else F.col("work_id").isin(work_id)
+    key = (spark.sparkContext.applicationId, source, frozenset(delivered_files(spark, source)))
+    if key not in _layers:
+        store = work_path(spark, f"current_lines/{hashlib.sha1(source.encode()).hexdigest()}")
+        layers = key[2] and stored_layers(spark, source, store, create=chosen is None)
+        if not layers:
+            raw = read_table(spark, data_dir, "text_lines")
+            return current_lines(raw if chosen is None else raw.where(chosen))
+        _layers[key] = layers
+    current = read_layers(spark, _layers[key])
+    return current if chosen is None else current.where(chosen)
+
+
+def running_words(spark: SparkSession, data_dir: str, following: int, work_id: int | list[int] | None = None) -> DataFrame:
+    """``(line_id, work_id, line_no, words)``: each line's words, then up to ``following`` more of its work.
+
+    Runs of ``following + 1`` words in ``words`` are those of the work's whole
+    text that start in the line. Lines without words are left out.
     """
-    key = (spark.sparkContext.applicationId, data_dir, _delivered(spark, table_path(data_dir, "text_lines")))
-    path = _current_tables.get(key)
-    if path is None and work_id is not None:
-        raw = read_table(spark, data_dir, "text_lines").where(F.col("work_id") == work_id)
-        return current_lines(raw)
-    if path is None:
-        path = work_path(spark, f"current_lines/{uuid.uuid4().hex}")
-        ordered = current_lines(read_table(spark, data_dir, "text_lines")).repartitionByRange("work_id", "line_no")
-        ordered.sortWithinPartitions("work_id", "line_no").write.parquet(path)
-        _current_tables[key] = path
-    current = spark.read.schema(SCHEMAS["text_lines"]).parquet(path)
-    return current if work_id is None else current.where(F.col("work_id") == work_id)
+    found = lines(spark, data_dir, work_id).select("line_id", "work_id", "line_no", word_array("text").alias("words"))
+    if not following:
+        return found.where(F.size("words") > 0)
+    return add_line_context(found, following).select("line_id", "work_id", "line_no", F.concat("words", "words_after").alias("words"))
 
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
-           work_id: int | None = None) -> DataFrame:
+           work_id: int | list[int] | None = None) -> DataFrame:
     """One row per word of every current line: ``keep + [pos, word]``."""
     keep = keep or ["work_id", "line_no"]
     return tokenize_words(lines(spark, data_dir, work_id).select(*keep, "text"), keep=keep)
@@ -95,6 +97,13 @@ def catalog_language(works: DataFrame) -> DataFrame:
     )
 
 
+def work_groups(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
+    """``(work_id, by)`` for works with a value in the catalog column ``by``; languages are cleaned, others as stored."""
+    works = read_table(spark, data_dir, "works")
+    groups = catalog_language(works) if by == "language" else works.select("work_id", by).where(F.col(by).isNotNull())
+    return groups.distinct()
+
+
 # Reference SQL (DuckDB dialect) for the shared inputs; the per-job SQL in
 # the sibling modules builds on these common table expressions. Tables are
 # views named after the archive tables.

@@ -42,7 +42,7 @@ def press_matrix_import(spark: SparkSession, data_dir: str, output: str | None =
     """Write the press vocabulary and sparse vectors; return the clean cells with term ids.
 
     Each document's row holds its vector twice: as ``size`` / ``indices`` /
-    ``values`` arrays and as an MLlib ``features`` vector ready for fitting.
+    ``values`` arrays and as ``features``, which ``read_vectors`` gives as an MLlib vector.
     """
     base = output or work_path(spark, f"press_matrix/{uuid.uuid4().hex}")
     cells, vocab, rows = press_matrix(spark, data_dir)

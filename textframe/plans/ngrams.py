@@ -1,8 +1,8 @@
 """N-gram jobs: bigram counts, neighbours, bigram tf-idf and the bigram graph.
 
-Bigrams are formed inside one line from all its words, before stop
-words are removed, so removing a stop word never joins two words that
-were not adjacent.
+Bigrams are formed from all words of a line, before stop words are
+removed, so removing a stop word never joins two words that were not
+adjacent. With ``collapse``, they also cross the lines of a work.
 """
 
 from __future__ import annotations
@@ -17,32 +17,54 @@ from textframe.plans import inputs
 from textframe.session import materialize
 
 
-def ngram_counts(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Occurrences of every n-gram (within a line, stop words kept)."""
-    grams = ngram_rows(inputs.lines(spark, data_dir).select("text"), n=n, keep=[], out="bigram")
-    return grams.groupBy("bigram").agg(F.count("*").alias("n"))
+def ngram_counts(spark: SparkSession, data_dir: str, n: int = 2, work_id: int | list[int] | None = None,
+                 collapse: bool = False) -> DataFrame:
+    """Occurrences of every n-gram, stop words kept: within a line, or across lines of a work with ``collapse``."""
+    words = inputs.running_words(spark, data_dir, n - 1 if collapse else 0, work_id)
+    return ngram_rows(words, n=n, text="words", keep=[], out="bigram").groupBy("bigram").agg(F.count("*").alias("n"))
 
 
-def line_bigrams(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """``keep + [pos, word1, word2]`` for every adjacent word pair of current lines."""
-    keep = keep or []
-    return bigram_words(inputs.lines(spark, data_dir).select(*keep, "text"), keep=keep)
+def line_bigrams(spark: SparkSession, data_dir: str, keep: list[str] | None = None, work_id: int | list[int] | None = None,
+                 collapse: bool = False) -> DataFrame:
+    """``keep + [pos, word1, word2]`` for every adjacent word pair of current lines; ``collapse`` adds pairs across lines."""
+    return bigram_words(inputs.running_words(spark, data_dir, int(collapse), work_id), text="words", keep=keep or [])
 
 
-def bigrams_without_stop_words(spark: SparkSession, data_dir: str,
-                               keep: list[str] | None = None) -> DataFrame:
+def bigrams_without_stop_words(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
+                               work_id: int | list[int] | None = None, collapse: bool = False) -> DataFrame:
     """Bigrams in which neither word is a stop word."""
-    stops = inputs.stop_words(spark, data_dir)
-    pairs = line_bigrams(spark, data_dir, keep)
-    pairs = pairs.join(stops.withColumnRenamed("word", "word1"), "word1", "left_anti")
-    return pairs.join(stops.withColumnRenamed("word", "word2"), "word2", "left_anti")
+    return without_stop_words(line_bigrams(spark, data_dir, keep, work_id, collapse), inputs.stop_words(spark, data_dir))
 
 
-def count_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(word1, word2, n)`` of bigrams without stop words."""
-    return bigrams_without_stop_words(spark, data_dir).groupBy("word1", "word2").agg(
-        F.count("*").alias("n")
-    )
+def without_stop_words(pairs: DataFrame, stops: DataFrame) -> DataFrame:
+    """``pairs`` in which neither ``word1`` nor ``word2`` is a stop word."""
+    return inputs.without_stop_words(inputs.without_stop_words(pairs, stops, "word1"), stops, "word2")
+
+
+def count_bigrams(spark: SparkSession, data_dir: str, work_id: int | list[int] | None = None, collapse: bool = False) -> DataFrame:
+    """``(word1, word2, n)`` of bigrams without stop words, in all or chosen works."""
+    return bigrams_without_stop_words(spark, data_dir, None, work_id, collapse).groupBy("word1", "word2").agg(F.count("*").alias("n"))
+
+
+def collocations(spark: SparkSession, data_dir: str, work_id: int | list[int] | None = None, floor: int = 20,
+                 least: float = 10.83) -> DataFrame:
+    """Neighbouring words that occur together more than ``floor`` times and more often than chance explains.
+
+    ``strength`` is the log-likelihood ratio of the pair's two-by-two table
+    (Dunning, 1993); 10.83 is the 0.1 % point of chi-square. Pairs may cross
+    lines. All counts come from the table of distinct pairs.
+    """
+    pairs = materialize(line_bigrams(spark, data_dir, None, work_id, collapse=True).groupBy("word1", "word2").agg(F.count("*").alias("n")))
+    starts, ends = (pairs.groupBy(w).agg(F.sum("n").alias(out)) for w, out in (("word1", "a"), ("word2", "b")))
+    kept = without_stop_words(pairs.where(F.col("n") > floor), inputs.stop_words(spark, data_dir))
+    found = kept.join(starts, "word1").join(ends, "word2").withColumn("all", pairs.agg(F.sum("n")).scalar())
+    n, a, b, total = (F.col(c).cast("double") for c in ("n", "a", "b", "all"))
+    expected = a * b / total
+    # Each cell differs from its expected count by the same amount; log1p keeps the small ratios of large cells exact.
+    cell = lambda seen, row, column, sign: F.when(seen > 0, seen * F.log1p(sign * (n - expected) * total / (row * column))).otherwise(0.0)
+    strength = 2 * (cell(n, a, b, 1) + cell(a - n, a, total - b, -1) + cell(b - n, total - a, b, -1) + cell(total - a - b + n, total - a, total - b, 1))
+    scored = found.select("word1", "word2", "n", expected.alias("expected"), strength.alias("strength"))
+    return scored.where((F.col("n") > F.col("expected")) & (F.col("strength") > least))
 
 
 def neighbour_words(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -141,3 +163,23 @@ SELECT 'edge' AS kind, word1 AS src, word2 AS dst, n FROM edges
 UNION ALL
 SELECT DISTINCT 'vertex', w, CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT)
 FROM (SELECT word1 AS w FROM edges UNION SELECT word2 FROM edges)"""
+
+
+COLLOCATIONS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+pairs AS (
+    SELECT word AS word1, lead(word) OVER (PARTITION BY work_id ORDER BY linenumber, pos) AS word2 FROM tokens
+),
+counts AS (SELECT word1, word2, count(*) AS n FROM pairs WHERE word2 IS NOT NULL GROUP BY ALL),
+margins AS (
+    SELECT word1, word2, CAST(n AS DOUBLE) AS n, CAST(sum(n) OVER (PARTITION BY word1) AS DOUBLE) AS a,
+        CAST(sum(n) OVER (PARTITION BY word2) AS DOUBLE) AS b, CAST(sum(n) OVER () AS DOUBLE) AS t
+    FROM counts
+),
+cells AS (
+    SELECT word1, word2, n AS pairs, a * b / t AS expected,
+        UNNEST([n, a - n, b - n, t - a - b + n]) AS o, UNNEST([a * b / t, a * (t - b) / t, (t - a) * b / t, (t - a) * (t - b) / t]) AS e
+    FROM margins WHERE n > 20 AND n > a * b / t
+)
+SELECT word1, word2, CAST(pairs AS BIGINT) AS n, expected, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS strength
+FROM cells WHERE word1 NOT IN (SELECT word FROM stops) AND word2 NOT IN (SELECT word FROM stops)
+GROUP BY ALL HAVING strength > 10.83"""

@@ -138,8 +138,8 @@ def compact(spark: SparkSession, store: str) -> int:
 
 def delivery_batches(lines: DataFrame, batches: int = 4) -> list[DataFrame]:
     """Cut deliveries into ``batches`` consecutive ``loaded_at`` ranges."""
-    micros = F.unix_micros("loaded_at")
-    bounds = lines.select(micros.alias("t")).approxQuantile(
+    instant = lambda micros: F.timestamp_micros(F.lit(int(micros)))
+    bounds = lines.select(F.unix_micros("loaded_at").alias("t")).approxQuantile(
         "t", [i / batches for i in range(1, batches)], 0.001
     )
     edges = [None, *sorted(set(bounds)), None]
@@ -147,9 +147,9 @@ def delivery_batches(lines: DataFrame, batches: int = 4) -> list[DataFrame]:
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (micros > F.lit(int(lo)))
+            cond = cond & (F.col("loaded_at") > instant(lo))
         if hi is not None:
-            cond = cond & (micros <= F.lit(int(hi)))
+            cond = cond & (F.col("loaded_at") <= instant(hi))
         parts.append(lines.where(cond))
     return parts
 
