@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from textframe.operators.frequency import (
     top_n_ties,
 )
 from textframe.operators.ordering import number_in_order
+from textframe.operators.tokenize import tokenize_words
 from textframe.plans import inputs
+from textframe.sources.current import read_layers
 from textframe.sources.tables import read_table
+from textframe.sources.versions import read_version, write_version
 
 TF_IDF_COLUMNS = ["word", "n", "tf", "idf", "tf_idf"]
 
@@ -190,13 +195,37 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     )
 
 
+#: Words that a sketch follows: a count is off by at most 3.5 / 2^17 of all words.
+TRACKED_WORDS = 80_000
+#: Share of replaced lines up to which the sketches stand for the current lines.
+REPLACED_SHARE = 0.005
+
+
+def _layer_sketch(spark: SparkSession, layer: str) -> DataFrame:
+    """The frequent-items sketch of the words in one layer of the current lines, made when first asked for."""
+    base = f"{layer}/word_sketch"
+    if read_version(spark, base, "sketch") is None:
+        words = tokenize_words(read_layers(spark, [layer]).select("text"), keep=[])
+        write_version(spark, base, {"sketch": words.agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))})
+    return read_version(spark, base, "sketch")
+
+
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """The ``k`` commonest words of all works.
+    """The ``k`` commonest words of all works, from stored sketches.
 
-    Counts are aggregated map-side, so only one partial count per word
-    and partition crosses the shuffle; the report is a global top-k.
+    Each layer of the current lines keeps a sketch of its words, so after a
+    new delivery only the new lines' text is read. Replaced versions of lines
+    stay in older sketches; once they are more than ``REPLACED_SHARE`` of all
+    lines, words are counted from the current lines instead.
     """
-    counts = count_terms(inputs.tokens(spark, data_dir), [])
+    layers = inputs.line_layers(spark, data_dir)
+    replaced = sum(spark.read.parquet(f"{layer}/replaced").count() for layer in (layers or [])[1:])
+    if layers is None or replaced and replaced > REPLACED_SHARE * read_layers(spark, layers).count():
+        counts = count_terms(inputs.tokens(spark, data_dir), [])
+    else:
+        sketches = reduce(DataFrame.unionByName, (_layer_sketch(spark, layer) for layer in layers))
+        top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_WORDS}), {TRACKED_WORDS})")
+        counts = sketches.agg(top.alias("top")).select(F.inline("top")).toDF("word", "n")
     return top_k_global(counts, [F.col("n").desc(), F.col("word").asc()], k)
 
 

@@ -22,31 +22,38 @@ from textframe.sources.tables import SCHEMAS, read_table, table_path
 _layers: dict[tuple[str, str, frozenset[str]], list[str]] = {}
 
 
+def line_layers(spark: SparkSession, data_dir: str, create: bool = True) -> list[str] | None:
+    """Layers of the lasting table of current lines (``sources/current.py``), after merging new files.
+
+    None without any delivered file, or without a table if ``create`` is false.
+    """
+    source = table_path(data_dir, "text_lines")
+    key = (spark.sparkContext.applicationId, source, frozenset(delivered_files(spark, source)))
+    if key[2] and key not in _layers:
+        store = work_path(spark, f"current_lines/{hashlib.sha1(source.encode()).hexdigest()}")
+        if layers := stored_layers(spark, source, store, create):
+            _layers[key] = layers
+    return _layers.get(key)
+
+
 def lines(spark: SparkSession, data_dir: str, work_id: int | list[int] | None = None) -> DataFrame:
     """Current version of every delivered line (of one work or several if ``work_id`` is given).
 
     De-duplicating deliveries shuffles all the text once. The result is a
-    lasting table in the shared checkpoint directory (``sources/current.py``):
-    later jobs and applications read it, and new files are merged into it.
-    It is ordered by work and line, so a filter on works skips most of it.
+    lasting table in the shared checkpoint directory: later jobs and
+    applications read it, and new files are merged into it. It is ordered by
+    work and line, so a filter on works skips most of it.
 
     A revision corrects a line's text only, so a line never changes work:
     before the table exists, a request for some works filters the raw
     deliveries, where the filter reaches the Parquet scan, and
     de-duplicates only those works.
     """
-    source = table_path(data_dir, "text_lines")
-    chosen = None if work_id is None else F.col("work_id").isin(work_id)
-    key = (spark.sparkContext.applicationId, source, frozenset(delivered_files(spark, source)))
-    if key not in _layers:
-        store = work_path(spark, f"current_lines/{hashlib.sha1(source.encode()).hexdigest()}")
-        layers = key[2] and stored_layers(spark, source, store, create=chosen is None)
-        if not layers:
-            raw = read_table(spark, data_dir, "text_lines")
-            return current_lines(raw if chosen is None else raw.where(chosen))
-        _layers[key] = layers
-    current = read_layers(spark, _layers[key])
-    return current if chosen is None else current.where(chosen)
+    chosen = F.lit(True) if work_id is None else F.col("work_id").isin(work_id)
+    layers = line_layers(spark, data_dir, create=work_id is None)
+    if layers is None:
+        return current_lines(read_table(spark, data_dir, "text_lines").where(chosen))
+    return read_layers(spark, layers).where(chosen)
 
 
 def running_words(spark: SparkSession, data_dir: str, following: int, work_id: int | list[int] | None = None) -> DataFrame:
