@@ -63,6 +63,42 @@ def rising_words(spark: SparkSession, data_dir: str, k: int = 10, least_share: f
     return top_n_ties(rising, ["month"], F.col("log_ratio").desc(), k)
 
 
+def article_tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest topic tag of every article that came without one, ties kept.
+
+    Naive Bayes over the words of heading and body, smoothed by one occurrence
+    and learned from all tagged articles. Each article's sums start from what
+    a tag gives for unseen words; only words seen with a tag are joined.
+    """
+    tags = F.array_distinct(F.filter("topics", lambda t: t.isNotNull()))
+    articles = inputs.articles(spark, data_dir).select("article_id", F.coalesce(tags, F.array().cast("array<string>")).alias("tags"), F.concat_ws(" ", "heading", "body").alias("text"))
+    words = inputs.without_stop_words(tokenize_words(articles, keep=["article_id", "tags"]), inputs.stop_words(spark, data_dir))
+    counts = materialize(words.groupBy("article_id", "tags", "word").agg(F.count("*").alias("n")))
+    tagged = F.size("tags") > 0
+    by_tag = materialize(counts.where(tagged).select(F.explode("tags").alias("topic"), "word", "n").groupBy("topic", "word").agg(F.sum("n").alias("seen")))
+
+    vocabulary = by_tag.select("word").distinct()
+    size = vocabulary.agg(F.count("*")).scalar()
+    held = articles.select(F.explode("tags").alias("topic")).groupBy("topic").agg(F.count("*").alias("articles"))
+    topics = held.join(by_tag.groupBy("topic").agg(F.sum("seen").alias("words")), "topic", "left").fillna(0, ["words"])
+    priors = topics.select("topic", F.ln(F.col("articles") / held.agg(F.sum("articles")).scalar()).alias("prior"), F.ln(F.greatest(F.col("words") + size, F.lit(1))).alias("unseen"))
+
+    open_counts = counts.where(~tagged).select("article_id", "word", "n")
+    lengths = open_counts.join(vocabulary, "word", "left_semi").groupBy("article_id").agg(F.sum("n").alias("length"))
+    untagged = articles.where(~tagged).select("article_id").join(lengths, "article_id", "left").fillna(0, ["length"])
+    each = untagged.withColumn("_topics", priors.agg(F.collect_list(F.struct("topic", "prior", "unseen"))).scalar()).select("article_id", "length", F.inline("_topics"))
+    start = each.select("article_id", "topic", (F.col("prior") - F.col("length") * F.col("unseen")).alias("weight"))
+    seen = open_counts.join(by_tag, "word").groupBy("article_id", "topic").agg(F.sum(F.col("n") * F.ln(F.col("seen") + 1)).alias("weight"))
+    weights = start.unionByName(seen).groupBy("article_id", "topic").agg(F.sum("weight").alias("weight"))
+
+    listed = weights.groupBy("article_id").agg(F.collect_list(F.struct("weight", "topic")).alias("all")).withColumn("most", F.array_max("all")["weight"])
+    relative = listed.withColumn("all", F.transform("all", lambda t: F.struct(F.exp(t["weight"] - F.col("most")).alias("weight"), t["topic"].alias("topic"))))
+    total = F.aggregate("all", F.lit(0.0), lambda total, t: total + t["weight"])
+    shares = relative.withColumn("total", total).select("article_id", F.transform("all", lambda t: F.struct(F.round(t["weight"] / F.col("total"), 9).alias("probability"), t["topic"].alias("topic"))).alias("all"))
+    best = F.filter("all", lambda t: t["probability"] == F.array_max("all")["probability"])
+    return shares.select("article_id", F.inline(best)).select("article_id", "topic", "probability")
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 _ARTICLES = r"""
 firsts AS (SELECT * FROM articles QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY received_at) = 1),
@@ -109,3 +145,32 @@ ratios AS (
     WHERE c.n / t.total > 0.001
 )
 SELECT * FROM ratios WHERE log_ratio > 0 QUALIFY rank() OVER (PARTITION BY month ORDER BY log_ratio DESC) <= 10"""
+
+
+ARTICLE_TAG_SUGGESTIONS_SQL = r"""
+WITH once AS (SELECT * FROM articles QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY received_at) = 1),
+arts AS (
+    SELECT article_id, list_distinct(coalesce(list_filter(topics, lambda t: t IS NOT NULL), [])) AS tags,
+        regexp_extract_all(lower(concat_ws(' ', heading, body)), '[\p{L}\p{M}\p{N}_]+(?:[''’][\p{L}\p{M}\p{N}_]+)*') AS w
+    FROM once
+),
+words AS (
+    SELECT * FROM (SELECT article_id, tags, UNNEST(w) AS word FROM arts)
+    WHERE word NOT IN (SELECT lower(trim(word)) FROM stop_words WHERE word IS NOT NULL)
+),
+seen AS (SELECT topic, word, count(*) AS c FROM (SELECT UNNEST(tags) AS topic, word FROM words) GROUP BY ALL),
+held AS (SELECT topic, count(*) AS a FROM (SELECT UNNEST(tags) AS topic FROM arts) GROUP BY ALL),
+topics AS (
+    SELECT topic, ln(a / (SELECT sum(a) FROM held)) AS prior,
+        coalesce((SELECT sum(c) FROM seen WHERE seen.topic = held.topic), 0) + (SELECT count(DISTINCT word) FROM seen) AS below
+    FROM held
+),
+known AS (SELECT article_id, word FROM words WHERE len(tags) = 0 AND word IN (SELECT word FROM seen)),
+weights AS (
+    SELECT a.article_id, t.topic, any_value(t.prior) + coalesce(sum(ln((coalesce(s.c, 0) + 1) / t.below)) FILTER (k.word IS NOT NULL), 0) AS weight
+    FROM arts a CROSS JOIN topics t LEFT JOIN known k USING (article_id) LEFT JOIN seen s ON s.topic = t.topic AND s.word = k.word
+    WHERE len(a.tags) = 0 GROUP BY ALL
+),
+relative AS (SELECT *, exp(weight - max(weight) OVER (PARTITION BY article_id)) AS r FROM weights),
+shares AS (SELECT article_id, topic, round(r / sum(r) OVER (PARTITION BY article_id), 9) AS probability FROM relative)
+SELECT * FROM shares QUALIFY rank() OVER (PARTITION BY article_id ORDER BY probability DESC) = 1"""

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textframe.operators.frequency import tf_idf, top_n_ties
+from textframe.operators.frequency import tf_idf, top_k_global, top_n_ties
 from textframe.plans import inputs
 from textframe.session import materialize
 from textframe.sources.tables import read_table
@@ -69,6 +69,61 @@ def similar_authors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return top_n_ties(pairs.applyInArrow(_closest(k), "author string, other string, similarity double"), ["author"], F.col("similarity").desc(), k)
 
 
+def _nearest(k: int, scale: list[float]):
+    """The ``k`` nearest authors, ties kept, for each work of a group that holds works and authors."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        shares = np.array(table.column("shares").to_pylist(), float).reshape(len(table), -1)
+        names, works = table.column("author").to_pylist(), table.column("work_id").to_pylist()
+        authors = [i for i, work in enumerate(works) if work is None]
+        found = []
+        for i, work in enumerate(works):
+            if work is not None and authors:
+                distance = np.round(np.abs(shares[authors] - shares[i]) @ np.array(scale), 9)
+                limit = np.sort(distance)[: k][-1]
+                found += [(work, names[authors[j]], distance[j]) for j in np.flatnonzero(distance <= limit)]
+        ids, near, distances = zip(*found) if found else ([], [], [])
+        return pa.table({"work_id": pa.array(ids, pa.int64()), "author": pa.array(near, pa.string()), "distance": pa.array(distances, pa.float64())})
+    return run
+
+
+def likely_authors(spark: SparkSession, data_dir: str, k: int = 3, markers: int = 150) -> DataFrame:
+    """For each work without a named author, the ``k`` authors whose use of common words is closest, ties kept.
+
+    ``distance`` is Burrows's Delta (2002): the mean difference of the shares of
+    the ``markers`` commonest words, each in units of its spread over the
+    authors. Works meet authors in blocks of bounded size.
+    """
+    works = read_table(spark, data_dir, "works").select("work_id", "author").distinct()
+    by_work = inputs.tokens(spark, data_dir, ["work_id"]).groupBy("work_id", "word").agg(F.count("*").alias("n"))
+    text = [F.when(F.col("author").isNull(), F.col("work_id")).alias("work_id"), "author"]
+    counts = materialize(by_work.join(works, "work_id").groupBy(*text, "word").agg(F.sum("n").alias("n")))
+    common = top_k_global(counts.where("author is not null").groupBy("word").agg(F.sum("n").alias("n")), [F.desc("n"), F.asc("word")], markers)
+    words = [r.word for r in common.collect()]
+    if not words:
+        return spark.createDataFrame([], "work_id long, author string, distance double")
+
+    marked = F.collect_list(F.when(F.col("word").isin(words), F.struct("word", "n")))
+    held = counts.groupBy("work_id", "author").agg(F.map_from_entries(marked).alias("held"), F.sum("n").alias("total"))
+    share = lambda w: F.coalesce(F.col("held")[w], F.lit(0)) / F.col("total")
+    texts = materialize(held.select("work_id", "author", F.transform(F.array(*map(F.lit, words)), share).alias("shares")))
+    each = texts.where("author is not null").select(F.posexplode("shares").alias("marker", "share")).groupBy("marker")
+    spread = {r.marker: r.spread for r in each.agg(F.stddev_pop("share").alias("spread"), F.min("share").alias("least"), F.max("share").alias("most")).where("least < most").collect()}
+    if not spread:
+        return spark.createDataFrame([], "work_id long, author string, distance double")
+    scale = [1 / spread[m] / len(spread) if m in spread else 0.0 for m in range(len(words))]
+
+    sizes = texts.agg(F.count("author"), F.count("work_id")).first()
+    blocks, parts = (-(-size // BLOCK_AUTHORS) or 1 for size in sizes)
+    own = lambda column, n: F.array(F.pmod(F.xxhash64(column), F.lit(n)))
+    every = lambda n: F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>")
+    is_author = F.col("author").isNotNull()
+    sent = texts.withColumn("block", F.explode(F.when(is_author, own("author", blocks)).otherwise(every(blocks)))).withColumn(
+        "part", F.explode(F.when(is_author, every(parts)).otherwise(own("work_id", parts))))
+    near = sent.groupBy("block", "part").applyInArrow(_nearest(k, scale), "work_id long, author string, distance double")
+    return top_n_ties(near, ["work_id"], F.col("distance").asc(), k)
+
+
 # Reference SQL (DuckDB) stating what the job above returns.
 SIMILAR_AUTHORS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
 counts AS (
@@ -91,3 +146,22 @@ similar_pairs AS (
 )
 SELECT * FROM similar_pairs WHERE similarity > 0
 QUALIFY rank() OVER (PARTITION BY author ORDER BY similarity DESC) <= 5"""
+
+
+LIKELY_AUTHORS_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+texts AS (
+    SELECT CASE WHEN author IS NULL THEN work_id END AS work_id, author, word, count(*) AS n
+    FROM tokens JOIN (SELECT DISTINCT work_id, author FROM works) USING (work_id) GROUP BY ALL
+),
+totals AS (SELECT work_id, author, sum(n) AS total FROM texts GROUP BY ALL),
+common AS (SELECT word FROM texts WHERE author IS NOT NULL GROUP BY word ORDER BY sum(n) DESC, word LIMIT 150),
+shares AS (
+    SELECT t.work_id, t.author, c.word, coalesce(x.n, 0) / t.total AS share FROM totals t CROSS JOIN common c
+    LEFT JOIN texts x ON x.work_id IS NOT DISTINCT FROM t.work_id AND x.author IS NOT DISTINCT FROM t.author AND x.word = c.word
+),
+markers AS (SELECT word, stddev_pop(share) AS spread FROM shares WHERE author IS NOT NULL GROUP BY word HAVING min(share) < max(share)),
+distances AS (
+    SELECT w.work_id, a.author, round(avg(abs(w.share - a.share) / spread), 9) AS distance
+    FROM shares w JOIN shares a USING (word) JOIN markers USING (word) WHERE w.author IS NULL AND a.author IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM distances QUALIFY rank() OVER (PARTITION BY work_id ORDER BY distance) <= 3"""

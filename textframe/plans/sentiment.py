@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textframe.functions.text import normalized_word, word_array
+from textframe.operators.context import add_line_context
 from textframe.operators.frequency import count_terms, top_k_global, top_n_ties
 from textframe.operators.ordering import number_in_order
 from textframe.operators.tokenize import bigram_words, tokenize_words
@@ -238,6 +239,30 @@ def comparison_weights(spark: SparkSession, data_dir: str, k: int = 100) -> Data
     return top_k_global(scored, [F.col("excess").desc(), F.col("word").asc()], k)
 
 
+def lexicon_candidates(spark: SparkSession, data_dir: str, width: int = 5, floor: int = 20) -> DataFrame:
+    """Words missing from the polar lexicon, with the company they keep.
+
+    ``positive`` and ``negative`` count occurrences of polar words up to
+    ``width`` words away in the same work, lines crossed; ``log_ratio`` is
+    above 0 where positive ones prevail. Only the surroundings of polar words
+    are taken apart, and words are counted before any join.
+    """
+    polar = class_lexicon(read_table(spark, data_dir, "lexicon_entries"), "polar").where(F.col("sentiment").isin(POLAR_CLASSES))
+    flags = polar.groupBy("word").agg(*(F.max((F.col("sentiment") == c).cast("int")).alias(c) for c in POLAR_CLASSES))
+    texts = inputs.lines(spark, data_dir).select("line_id", "work_id", "line_no", word_array("text").alias("words"))
+    near = add_line_context(texts, width).select(F.size("words_before").alias("skip"), F.size("words").alias("size"), F.concat("words_before", "words", "words_after").alias("all"))
+    start = lambda i: F.greatest(i - width, F.lit(1))
+    around = lambda i: F.struct(F.get("all", i - 1).alias("word"), F.concat(F.slice("all", start(i), i - start(i)), F.slice("all", i + 1, width)).alias("around"))
+    places = F.sequence(F.col("skip") + 1, F.col("skip") + F.col("size"))
+    company = near.select(F.inline(F.transform(places, around))).join(flags, "word").select(F.explode("around").alias("word"), *POLAR_CLASSES)
+    met = company.groupBy("word").agg(*(F.sum(c).alias(c) for c in POLAR_CLASSES))
+    known = class_lexicon(read_table(spark, data_dir, "lexicon_entries"), "polar").select("word").union(inputs.stop_words(spark, data_dir))
+    common = inputs.without_stop_words(count_terms(inputs.tokens(spark, data_dir), []).where(F.col("n") >= floor), known)
+    found = materialize(common.join(met, "word", "left").fillna(0, POLAR_CLASSES))
+    share = lambda c: (F.col(c) + 1) / (found.agg(F.sum(c)).scalar() + 1)
+    return found.select("word", "n", "positive", "negative", F.log2(share("positive") / share("negative")).alias("log_ratio"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 _LEXICONS = inputs.CURRENT_LINES_SQL + r""",
 polar AS (SELECT DISTINCT lower(trim(word)) AS word, sentiment FROM lexicon_entries
@@ -383,3 +408,22 @@ conflicts AS (SELECT word FROM valid WHERE lexicon = 'scored' GROUP BY word HAVI
 SELECT lexicon, word, sentiment, score,
     (lexicon = 'scored' AND word IN (SELECT word FROM conflicts)) AS conflict
 FROM valid"""
+
+
+LEXICON_CANDIDATES_SQL = "WITH" + inputs.CURRENT_LINES_SQL + r""",
+polar AS (SELECT DISTINCT lower(trim(word)) AS word, sentiment FROM lexicon_entries WHERE lexicon = 'polar'),
+placed AS (SELECT work_id, word, row_number() OVER (PARTITION BY work_id ORDER BY linenumber, pos) AS place FROM tokens),
+candidates AS (
+    SELECT word, count(*) AS n FROM placed
+    WHERE word NOT IN (SELECT word FROM polar WHERE word IS NOT NULL) AND word NOT IN (SELECT word FROM stops)
+    GROUP BY word HAVING count(*) >= 20
+),
+polar_places AS (SELECT work_id, place + UNNEST([-5, -4, -3, -2, -1, 1, 2, 3, 4, 5]) AS place, sentiment FROM placed JOIN polar USING (word)),
+met AS (
+    SELECT word, count(*) FILTER (sentiment = 'positive') AS positive, count(*) FILTER (sentiment = 'negative') AS negative
+    FROM placed JOIN polar_places USING (work_id, place) GROUP BY word
+),
+found AS (SELECT word, n, coalesce(positive, 0) AS positive, coalesce(negative, 0) AS negative FROM candidates LEFT JOIN met USING (word))
+SELECT word, n, positive, negative,
+    log2(((positive + 1) / (sum(positive) OVER () + 1)) / ((negative + 1) / (sum(negative) OVER () + 1))) AS log_ratio
+FROM found"""
