@@ -46,85 +46,173 @@ class _Stock:
                 insort(self.lengths, length)
             self.counts[length] += n * times
 
-    def longest(self, room: int, filling: dict[int, int]) -> int:
-        """The longest piece that fits besides the filling; 0 if none does."""
-        k = bisect_right(self.lengths, room) - 1
-        while k >= 0 and self.counts[self.lengths[k]] <= filling.get(self.lengths[k], 0):
-            k -= 1
-        return self.lengths[k] if k >= 0 else 0
+    def times(self, filling: dict[int, int]) -> int:
+        return min(self.counts[length] // n for length, n in filling.items())
+
+    def best_fit(self, capacity: int) -> dict[int, int]:
+        """The longest piece, then always the longest that still fits."""
+        filling, room = {}, capacity
+        while (k := bisect_right(self.lengths, room)):
+            while k and self.counts[self.lengths[k - 1]] <= filling.get(self.lengths[k - 1], 0):
+                k -= 1
+            if not k:
+                break
+            length = self.lengths[k - 1]
+            filling[length] = filling.get(length, 0) + 1
+            room -= length
+        return filling
+
+
+def fewest_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A lower bound (Martello and Toth, 1990): pieces over half a sequence never share one, and leave only so much room."""
+    number = np.zeros(capacity + 2, np.int64)
+    for length, n in counts.items():
+        number[length] = n
+    pieces, tokens = np.cumsum(number), np.cumsum(number * np.arange(capacity + 2))
+    half, small = capacity // 2, np.arange(1, capacity // 2 + 1)
+    large = pieces[-1] - pieces[half]
+    room = (pieces[capacity - small] - pieces[half]) * capacity - (tokens[capacity - small] - tokens[half])
+    beyond = tokens[half] - tokens[small - 1] - room
+    return int(max(-(-tokens[-1] // capacity), large + max(0, (-(-beyond // capacity)).max(initial=0))))
+
 
+def _raised(sums: int, by: int) -> int:
+    """``sums`` (one bit for each number) with every number also raised by 1 to ``by``."""
+    done = 0
+    while done < by:
+        step = min(done + 1, by - done)
+        sums |= sums << step
+        done += step
+    return sums
 
-def _fillings(stock: _Stock, capacity: int, tries: int) -> list[tuple[int, dict[int, int]]]:
-    """(waste, filling) around the longest piece, least waste first; the first found is the best-fit one.
 
-    Each filling is completed with the longest piece that fits, so no piece
-    left over would fit it or could take the place of its last one.
+def _dominated(filling: dict[int, int], first: int, waste: int, left: int) -> bool:
+    """Whether a piece left over (bits of ``left``) fits as well, or could take the place of added pieces and fill no less."""
+    ones = several = 0  # sums of one added piece, and of more
+    for length, n in filling.items():
+        for _ in range(n - (length == first)):
+            several |= (several | ones) << length
+            ones |= 1 << length
+    better = _raised(several | 1, waste)
+    if waste:
+        better |= _raised(ones << 1, waste - 1)
+    return bool(better & left)
+
+
+def _fillings(stock: _Stock, capacity: int, most_waste: int, effort: list[int]) -> Iterator[tuple[int, dict[int, int]]]:
+    """All undominated ``(waste, filling)`` around the longest piece, least waste first, then longest pieces first.
+
+    An exact best-fit filling precedes the others. Tables of the sums that
+    shorter pieces can reach lead straight to complete fillings.
     """
-    first = stock.lengths[-1]
-    found: dict[tuple, tuple[int, dict[int, int]]] = {}
+    first, fit = stock.lengths[-1], stock.best_fit(capacity)
+    if sum(x * n for x, n in fit.items()) == capacity:
+        yield 0, fit
+    room = capacity - first
+    counts = {x: stock.counts[x] - (x == first) for x in stock.lengths if x <= room and stock.counts[x] > (x == first)}
+    lengths = sorted(counts)
+    bits = sum(1 << x for x in lengths)
 
-    def complete(filling: dict[int, int], room: int) -> None:
-        filling = dict(filling)
-        while (x := stock.longest(room, filling)):
+    def left(filling: dict[int, int]) -> int:
+        return bits & ~sum(1 << x for x, n in filling.items() if x in counts and counts[x] == n - (x == first))
+
+    def filled(*added: int) -> dict[int, int]:
+        filling = {first: 1}
+        for x in added:
             filling[x] = filling.get(x, 0) + 1
-            room -= x
-        found[tuple(sorted(filling.items()))] = room, filling
-
-    start, room = {first: 1}, capacity - first
-    complete(start, room)
-    k = bisect_right(stock.lengths, room) - 1
-    while k >= 0 and len(found) < tries and min(w for w, _ in found.values()):
-        x = stock.lengths[k]
-        if stock.counts[x] > start.get(x, 0):
-            complete({**start, x: start.get(x, 0) + 1}, room - x)
-        k -= 1
-        tries -= 1
-    return sorted(found.values(), key=lambda f: (f[0], len(f[1])))
-
-
-def plan_sequences(counts: dict[int, int], capacity: int, steps: int = 20_000) -> list[Pattern]:
+        return filling
+
+    # Exact fillings with two more pieces need no table; those with none or one are best-fit ones.
+    for x in reversed(lengths):
+        effort[0] -= 1
+        if 2 * x < room:
+            break
+        y = room - x
+        if y in counts and (x != y or counts[x] > 1) and not _dominated(filled(x, y), first, 0, left(filled(x, y))):
+            yield 0, filled(x, y)
+
+    within, sums, all_sums = (1 << (room + 1)) - 1, [1], 1
+    for x in lengths:
+        n, step = min(counts[x], room // x), 1
+        while n:
+            step = min(step, n)
+            all_sums |= all_sums << (x * step) & within
+            n, step = n - step, step * 2
+        sums.append(all_sums)
+    effort[0] -= 10 * len(lengths)
+
+    def complete(k: int, rest: int, filling: dict[int, int]) -> Iterator[dict[int, int]]:
+        """Ways to add pieces of the ``k`` shortest lengths that sum to ``rest``."""
+        if not rest:
+            yield filling
+            return
+        k = min(k, bisect_right(lengths, rest))
+        while k and sums[k] >> rest & 1:
+            effort[0] -= 1
+            x = lengths[k - 1]
+            for n in range(min(counts[x], rest // x), 0, -1):
+                if sums[k - 1] >> (rest - n * x) & 1:
+                    yield from complete(k - 1, rest - n * x, {**filling, x: filling.get(x, 0) + n})
+            k -= 1
+
+    for waste in range(min(most_waste, room) + 1):
+        if all_sums >> (room - waste) & 1:
+            for filling in complete(len(lengths), room - waste, {first: 1}):
+                effort[0] -= 10
+                if effort[0] < 0:
+                    return
+                if (waste or sum(filling.values()) > 3 and filling != fit) and not _dominated(filling, first, waste, left(filling)):
+                    yield waste, filling
+
+
+def _choices(stock: _Stock, capacity: int, spare: int, effort: list[int]) -> Iterator[tuple[int, dict[int, int], int]]:
+    """``(waste, filling, sequences so filled)``: each filling as often as pieces and waste allow, then less often."""
+    for waste, filling in _fillings(stock, capacity, spare, effort):
+        n = min(stock.times(filling), spare // waste) if waste else stock.times(filling)
+        while n:
+            yield waste, filling, n
+            n //= 2
+
+
+def plan_sequences(counts: dict[int, int], capacity: int, effort: int = 4_000_000) -> list[Pattern]:
     """``(pieces of each length, number of such sequences)`` that use up ``counts``.
 
-    A branch ends when its waste rules out fewer sequences than the best
-    plan so far has. The search stops at the lower bound or after ``steps``
-    fillings, so the plan is the best found, not always the best there is.
+    The best-fit plan comes first. Then the undominated fillings around the
+    longest piece left are tried in turn, as long as the waste so far allows
+    fewer sequences than the best plan has. The search ends at the lower bound
+    or after ``effort`` steps, so the plan is the best found, not always the
+    best there is.
     """
     counts = {int(k): int(v) for k, v in counts.items() if v}
-    total = sum(k * v for k, v in counts.items())
-    bound = -(-total // capacity)
-    best: list[Pattern] = []
-    least = None
-    for tries in (1, 48):  # the best-fit plan first, as incumbent
-        stock, path, waste, used = _Stock(counts), [], 0, 0
-        options: list[list] = []
-        while True:
-            if not stock.lengths:
-                if least is None or used < least:
-                    best, least = [(f, n) for _, f, n in path], used
-            elif least is None or total + waste <= (least - 1) * capacity:
-                options.append(_fillings(stock, capacity, tries)[: 1 if tries == 1 else 4])
-                steps -= 1
-            else:
-                options.append([])
-            if least is not None and (least == bound or steps <= 0 or tries == 1):
-                break
-            if not stock.lengths:
-                options.append([])
-            while options and not options[-1]:
-                options.pop()
-                if path:
-                    w, filling, n = path.pop()
-                    stock.put_back(filling, n)
-                    waste, used = waste - w * n, used - n
-            if not options:
-                break
-            w, filling = options[-1].pop(0)
-            n = min(stock.counts[x] // k for x, k in filling.items())
-            stock.take(filling, n)
-            path.append((w, filling, n))
-            waste, used = waste + w * n, used + n
-        if least == bound:
-            break
+    if not counts:
+        return []
+    total, bound = sum(k * v for k, v in counts.items()), fewest_sequences(counts, capacity)
+    stock, best = _Stock(counts), []
+    while stock.lengths:
+        filling = stock.best_fit(capacity)
+        best.append((filling, stock.times(filling)))
+        stock.take(*best[-1])
+    least = sum(n for _, n in best)
+
+    path: list[tuple[int, dict[int, int], int]] = []
+    stock, left = _Stock(counts), [effort]
+    spare = lambda: (least - 1) * capacity - total - sum(waste * n for waste, _, n in path)
+    options = [_choices(stock, capacity, spare(), left)]
+    while least > bound and options and left[0] > 0:
+        choice = next(options[-1], None)
+        if choice is None:
+            options.pop()
+        elif choice[0] * choice[2] <= spare():
+            path.append(choice)
+            stock.take(*choice[1:])
+            if stock.lengths:
+                options.append(_choices(stock, capacity, spare(), left))
+                continue
+            best, least = [(filling, n) for _, filling, n in path], sum(n for _, _, n in path)
+        else:
+            continue
+        if path:
+            stock.put_back(*path.pop()[1:])
     return best
 
 
