@@ -4,7 +4,7 @@ import random
 
 from textframe.operators.graph import connected_groups
 from textframe.plans.pairs import co_occurrence
-from textframe.plans.passages import unbroken_series
+from textframe.plans.passages import unbroken_series, word_runs
 
 
 def test_series_that_cross_blocks(spark):
@@ -31,3 +31,13 @@ def test_connected_groups_of_separate_graphs(spark):
     links = [(1, chr(97 + k), chr(98 + k)) for k in range(12)] + [(1, "x", "y"), (2, "c", "b"), (2, "c", "d"), (2, "p", "q")]
     found = {(r.work, r.node): r.first for r in connected_groups(spark.createDataFrame(links, "work long, a string, b string"), ["work"]).collect()}
     assert found == {(1, chr(97 + k)): "a" for k in range(13)} | {(1, "x"): "x", (1, "y"): "x", (2, "b"): "b", (2, "c"): "b", (2, "d"): "b", (2, "p"): "p", (2, "q"): "p"}
+
+
+def test_runs_are_told_apart_by_their_words_and_order(spark):
+    """Equal runs get equal numbers wherever they stand; other words or another order get others."""
+    rows = [(1, 1, list("abcd"), list("ef")), (2, 5, list("xabc"), list("d")), (3, 1, list("acb"), []), (4, 1, list("ab"), [])]
+    lines = spark.createDataFrame(rows, "work_id long, first_word long, words array<string>, words_after array<string>")
+    found = {(r.work_id, r.at): tuple(r.run) for r in word_runs(lines, 3).collect()}
+    assert set(found) == {(1, 1), (1, 2), (1, 3), (1, 4), (2, 5), (2, 6), (2, 7), (3, 1)}
+    assert found[1, 1] == found[2, 6] and found[1, 2] == found[2, 7] and len(set(found.values())) == 6
+    assert word_runs(lines, 9).count() == 0
