@@ -1,9 +1,11 @@
+import datetime
+
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tests.conftest import scale_dir
 from textframe.operators.matrix import as_vectors, from_sparse_rows, read_vectors, summed_cells, to_sparse_rows, vocabulary, with_term_ids
-from textframe.plans import matrix
+from textframe.plans import inputs, matrix
 from textframe.sources.tables import read_table
 
 
@@ -34,3 +36,12 @@ def test_vectors_are_written_without_python_steps(spark, tmp_path):
     rows.write.parquet(str(tmp_path / "vectors"))
     back = {r.document: r.features for r in read_vectors(spark, str(tmp_path / "vectors")).collect()}
     assert back == {"x": SparseVector(4, [0, 3], [1.0, 2.5]), "y": SparseVector(4, [], [])}
+
+
+def test_text_is_dealt_into_tasks_of_bounded_size(spark, archive):
+    """More text makes more tasks, not larger ones, and the cells don't depend on it."""
+    day = datetime.datetime(2024, 1, 1)
+    data = archive(articles=[(i, "feed", day, day + datetime.timedelta(hours=h), "", [], [], f"one two w{i % 7} " * 10) for i in range(60) for h in (1, 2)])
+    assert inputs.articles(spark, data, task_bytes=1000).rdd.getNumPartitions() >= 12
+    few, many = (sorted(map(tuple, matrix.text_to_matrix(spark, data, task_bytes=size).collect())) for size in (1 << 20, 1000))
+    assert few == many and len(few) == 180 and {row[3] for row in few} == {10}

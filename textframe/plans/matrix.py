@@ -23,6 +23,9 @@ from textframe.session import materialize, work_path
 from textframe.sources.tables import read_table
 from textframe.sources.versions import write_version
 
+#: Bytes of text whose words one task counts: each distinct word of an article takes it several hundred bytes.
+TASK_BYTES = 4 << 20
+
 
 def press_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed non-zero ``(document, term, count)`` cells of the press matrix."""
@@ -56,9 +59,9 @@ def from_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_sparse_rows(rows, ["document"], vocab)
 
 
-def text_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_to_matrix(spark: SparkSession, data_dir: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Article body words straight to ``(article_id, term, term_id, count)`` triplets."""
-    bodies = inputs.articles(spark, data_dir).select("article_id", "body")
+    bodies = inputs.articles(spark, data_dir, task_bytes).select("article_id", "body")
     words = tokenize_words(bodies, text="body", keep=["article_id"], word="term")
     counts = materialize(count_terms(words, ["article_id"], term="term", out="count"))
     return with_term_ids(counts, vocabulary(counts)).select("article_id", "term", "term_id", "count")
