@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,32 +23,64 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_WEIGHTS, BLOCK_AUTHORS = 1_000_000, 2048
 #: Words multiplied at once.
 WORDS = 4096
+#: Words shared by a smaller part of all pairs of two blocks are added up pair by pair, about this many at once.
+RARE, PAIRS = 1 / 1000, 1 << 21
+BLOCK = "block long, names array<string>, author array<int>, word array<long>, weight array<double>"
+
+
+def _packed(table: pa.Table) -> pa.Table:
+    """One block of authors in one row: their names, and their weights in order of the words, scaled to unit length."""
+    table = table.combine_chunks()
+    names, author = np.unique(table.column("author").to_numpy(), return_inverse=True)
+    word, weight = table.column("word").to_numpy(), table.column("weight").to_numpy()
+    weight = weight / np.sqrt(np.bincount(author, weight * weight))[author]
+    order = np.argsort(word, kind="stable")
+    columns = {"names": pa.array(names, pa.string()), "author": pa.array(author[order], pa.int32()), "word": pa.array(word[order]), "weight": pa.array(weight[order])}
+    return pa.table({"block": table.column("block")[:1], **{name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}})
+
+
+def _similarities(sizes: tuple[int, int], authors: list[np.ndarray], words: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """The sums of products of weights for all pairs of two blocks' authors."""
+    similar = np.zeros(sizes)
+    distinct = [np.unique(w, return_index=True, return_counts=True) for w in words]
+    _, *shared = np.intersect1d(distinct[0][0], distinct[1][0], assume_unique=True, return_indices=True)
+    first, n = ([d[k][at] for d, at in zip(distinct, shared)] for k in (1, 2))
+    made = n[0] * n[1]
+    common = np.flatnonzero(made >= RARE * similar.size)
+    for low in range(0, len(common), WORDS):
+        parts = []
+        for k in (0, 1):
+            chosen = common[low : low + WORDS]
+            column = np.repeat(np.arange(len(chosen)), n[k][chosen])
+            at = np.arange(len(column)) + np.repeat(first[k][chosen] - np.cumsum(n[k][chosen]) + n[k][chosen], n[k][chosen])
+            parts.append(np.zeros((sizes[k], len(chosen))))
+            parts[k][authors[k][at], column] = weights[k][at]
+        similar += parts[0] @ parts[1].T
+    rare = np.flatnonzero(made < RARE * similar.size)
+    ends = np.cumsum(made[rare])
+    for chosen in np.split(rare, np.searchsorted(ends, np.arange(PAIRS, ends[-1], PAIRS))) if len(rare) else []:
+        which = np.repeat(chosen, made[chosen])
+        place = np.arange(len(which)) - np.repeat(np.cumsum(made[chosen]) - made[chosen], made[chosen])
+        a, b = first[0][which] + place // n[1][which], first[1][which] + place % n[1][which]
+        similar += np.bincount(authors[0][a] * sizes[1] + authors[1][b], weights[0][a] * weights[1][b], similar.size).reshape(sizes)
+    return np.round(similar, 9)
 
 
 def _closest(k: int):
-    """The ``k`` most similar authors of the other block (or of the same one), ties kept, for each author of two blocks."""
-    def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        column = lambda name: table.column(name).to_numpy()
-        names, first, author = np.unique(column("author"), return_index=True, return_inverse=True)
-        block, weight = column("block")[first], column("weight")
-        weight = weight / np.sqrt(np.bincount(author, weight * weight))[author]
-        word = np.unique(column("word"), return_inverse=True)[1]
-        order = np.argsort(word, kind="stable")
-        author, word, weight = author[order], word[order], weight[order]
-        similar = np.zeros((len(names), len(names)))
-        for low in range(0, int(word[-1]) + 1, WORDS):
-            a, b = np.searchsorted(word, [low, low + WORDS])
-            part = np.zeros((len(names), WORDS))
-            part[author[a:b], word[a:b] - low] = weight[a:b]
-            similar += part @ part.T
-        similar = np.round(similar, 9)
-        np.fill_diagonal(similar, 0)
-        if block.min() != block.max():
-            similar[block[:, None] == block] = 0
-        least = np.partition(similar, -k, axis=1)[:, -k] if len(names) > k else np.zeros(len(names))
-        x, y = np.nonzero((similar > 0) & (similar >= least[:, None]))
-        return pa.table({"author": pa.array(names[x], pa.string()), "other": pa.array(names[y], pa.string()), "similarity": similar[x, y]})
+    """For each author of two blocks, the ``k`` most similar authors of the other block (or of the same one), ties kept."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                blocks, *fields = ([batch.column(side + name)[row] for side in ("", "other_")] for name in ("block", "names", "author", "word", "weight"))
+                names, authors, words, weights = ([x.values.to_numpy(zero_copy_only=False) for x in field] for field in fields)
+                similar = _similarities((len(names[0]), len(names[1])), [a.astype(np.int64) for a in authors], words, weights)
+                same = blocks[0] == blocks[1]
+                if same:
+                    np.fill_diagonal(similar, 0)
+                for table, own, others in ((similar, *names), (similar.T, *names[::-1]))[: 1 if same else 2]:
+                    least = np.partition(table, -k, axis=1)[:, -k] if len(others) > k else np.zeros(len(own))
+                    x, y = np.nonzero((table > 0) & (table >= least[:, None]))
+                    yield pa.record_batch([pa.array(own[x], pa.string()), pa.array(others[y], pa.string()), pa.array(table[x, y])], ["author", "other", "similarity"])
     return run
 
 
@@ -55,8 +88,9 @@ def similar_authors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     """For each author, the ``k`` others whose characteristic words are most alike, ties kept.
 
     Similarity is the cosine of tf-idf weights over all of an author's works.
-    Authors are compared in pairs of blocks of bounded size, and only each
-    author's best partners leave a block, so no table of all pairs exists.
+    Authors are packed once into blocks of bounded size. Tasks read pairs of
+    blocks where they are stored, and only each author's best partners leave
+    a pair, so neither copies of the weights nor a table of all pairs exist.
     """
     works = read_table(spark, data_dir, "works").where("author is not null").select("work_id", "author").distinct()
     by_work = inputs.tokens(spark, data_dir, ["work_id"]).groupBy("work_id", "word").agg(F.count("*").alias("n"))
@@ -64,9 +98,9 @@ def similar_authors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     weights = materialize(tf_idf(counts, ["author"]).where("tf_idf > 0").select("author", F.xxhash64("word").alias("word"), F.col("tf_idf").alias("weight")))
     size = weights.agg(F.count("*"), F.count_distinct("author")).first()
     blocks = max(1, -(-size[0] // BLOCK_WEIGHTS), -(-size[1] // BLOCK_AUTHORS))
-    sent = weights.withColumn("block", F.pmod(F.xxhash64("author"), F.lit(blocks))).withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    pairs = sent.groupBy(F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
-    return top_n_ties(pairs.applyInArrow(_closest(k), "author string, other string, similarity double"), ["author"], F.col("similarity").desc(), k)
+    packed = materialize(weights.withColumn("block", F.pmod(F.xxhash64("author"), F.lit(blocks))).groupBy("block").applyInArrow(_packed, BLOCK))
+    pairs = packed.crossJoin(packed.select(*(F.col(c).alias(f"other_{c}") for c in packed.columns))).where("block <= other_block")
+    return top_n_ties(pairs.mapInArrow(_closest(k), "author string, other string, similarity double"), ["author"], F.col("similarity").desc(), k)
 
 
 def _nearest(k: int, scale: list[float]):
